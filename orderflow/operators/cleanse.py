@@ -200,3 +200,50 @@ __all__ = [
     "split_size",
     "strip_colors",
 ]
+
+
+# The cleansed layer (default options) in DuckDB SQL over a ``raw`` view.
+CLEANSED_LAYER_SQL = (
+    "SELECT "
+    + ", ".join(
+        "coalesce(replace(ProductName, ',', '-'), 'NA') AS ProductName"
+        if c == "ProductName"
+        else "coalesce(OrderQuantity, 1) AS OrderQuantity"
+        if c == "OrderQuantity"
+        else "coalesce(OrderQuantity, 1) * UnitPrice AS SalesAmount"
+        if c == "SalesAmount"
+        else f"coalesce({c}, 'NA') AS {c}"
+        if c in TEXT_COLUMNS
+        else c
+        for c in ORDER_COLUMNS
+    )
+    + " FROM raw"
+)
+
+# Missing values after repair and before the NA fill, over a ``raw`` view.
+MISSING_VALUE_PROFILE_SQL = (
+    "SELECT 0::BIGINT AS id, "
+    + ", ".join(
+        f"count_if(replace(ProductName, ',', '-') IS NULL OR replace(ProductName, ',', '-') = 'NaN') AS {c}"
+        if c == "ProductName"
+        else "0::BIGINT AS OrderQuantity"
+        if c == "OrderQuantity"
+        else "count_if(UnitPrice IS NULL) AS SalesAmount"
+        if c == "SalesAmount"
+        else f"count_if({c} IS NULL OR {c} = 'NaN') AS {c}"
+        if c in TEXT_COLUMNS
+        else f"count_if({c} IS NULL) AS {c}"
+        for c in ORDER_COLUMNS
+    )
+    + " FROM raw"
+)
+
+COLOR_COUNTS_SQL = "SELECT Color, count(*) AS count FROM cleansed GROUP BY Color"
+COLOR_VOCABULARY_SQL = "SELECT DISTINCT Color FROM cleansed WHERE Color IS NOT NULL"
+SPLIT_SIZE_SQL = (
+    "SELECT "
+    + ", ".join(
+        "split_part(ProductName, '-', 1) AS ProductName" if c == "ProductName" else c for c in ORDER_COLUMNS
+    )
+    + ", CASE WHEN strpos(ProductName, '-') > 0 THEN split_part(ProductName, '-', 2) END AS size FROM cleansed"
+)

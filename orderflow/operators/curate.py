@@ -41,3 +41,10 @@ def from_stored_names(df: DataFrame) -> DataFrame:
     """Inverse of :func:`to_stored_names`."""
     back = {v: k for k, v in STORED_NAMES.items()}
     return df.withColumnsRenamed({k: v for k, v in back.items() if k in df.columns})
+
+
+# The curated layer in DuckDB SQL over a ``cleansed`` view.
+CURATED_LAYER_SQL = (
+    "SELECT *, CASE WHEN DiscountAmount = 0 THEN 'NO' ELSE 'YES' END AS DiscountAmount_Y_N, "
+    "SalesAmount - TaxAmount - Freight - DiscountAmount AS salesamt_pstded FROM cleansed"
+)

@@ -63,3 +63,26 @@ def conform_types(df: DataFrame) -> DataFrame:
 def raw_layer(order_lines: DataFrame) -> DataFrame:
     """Build the raw layer from order-line text rows: id, then the 17 typed columns."""
     return order_lines.transform(add_row_id).transform(project_order_lines).transform(conform_types)
+
+
+# The raw layer stated in DuckDB SQL over the ``order_lines`` view, without the
+# row id; tests compare the Spark layer against it.
+def _sql_typed(c: str) -> str:
+    trimmed = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    if c in DATE_COLUMNS:
+        return (
+            f"CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) END"
+        )
+    money = (
+        f"CASE WHEN regexp_full_match({trimmed}, '[+-]?[0-9]+([.][0-9]+)?') "
+        f"THEN TRY_CAST({trimmed} AS DECIMAL(18,6)) END"
+    )
+    if c in MONEY_COLUMNS:
+        return money
+    if c == QUANTITY_COLUMN:
+        return f"TRY_CAST(trunc({money}) AS INTEGER)"
+    return f"NULLIF({trimmed}, '')"
+
+
+RAW_LAYER_SQL = "SELECT " + ", ".join(f"{_sql_typed(c)} AS {c}" for c in ORDER_COLUMNS) + " FROM order_lines"

@@ -255,3 +255,126 @@ def deduplicate_order_lines(raw: DataFrame) -> DataFrame:
     from orderflow.schema import ORDER_COLUMNS
 
     return raw.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+# The same reports stated in DuckDB SQL over ``curated`` / ``cleansed`` / ``raw``
+# views; tests compare each Spark report with its statement.
+TOP_PRODUCTS_SQL = """
+SELECT ProductName, sum(salesamt_pstded) AS salesamt_pstded, sum(SalesAmount) AS SalesAmount
+FROM curated GROUP BY ProductName
+ORDER BY salesamt_pstded DESC NULLS LAST, ProductName LIMIT 10"""
+
+TOP_PRODUCT_CATEGORIES_SQL = """
+SELECT ProductName, Category, sum(salesamt_pstded) AS salesamt_pstded
+FROM curated GROUP BY ProductName, Category
+ORDER BY salesamt_pstded DESC NULLS LAST, ProductName, Category LIMIT 10"""
+
+NET_SALES_BY_CATEGORY_SQL = """
+SELECT Category, count(*) AS lines, sum(OrderQuantity)::BIGINT AS units,
+       sum(SalesAmount) AS gross, sum(salesamt_pstded) AS net
+FROM curated GROUP BY Category"""
+
+TOP_SUBCATEGORIES_SQL = """
+SELECT row_number() OVER (ORDER BY net DESC NULLS LAST, Subcategory)::INT AS rank, *
+FROM (SELECT Subcategory, count(*) AS lines, sum(SalesAmount) AS gross, sum(salesamt_pstded) AS net
+      FROM curated GROUP BY Subcategory)
+ORDER BY rank LIMIT 10"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = """
+SELECT Category, rank, ProductName, net FROM (
+  SELECT Category, ProductName, net,
+         row_number() OVER (PARTITION BY Category ORDER BY net DESC NULLS LAST, ProductName)::INT AS rank
+  FROM (SELECT Category, ProductName, sum(salesamt_pstded) AS net FROM curated GROUP BY ALL))
+WHERE rank <= 10"""
+
+TOP_PRODUCTS_PER_REGION_SQL = """
+SELECT SalesRegion, rank, ProductName, net FROM (
+  SELECT SalesRegion, ProductName, net,
+         row_number() OVER (PARTITION BY SalesRegion ORDER BY net DESC NULLS LAST, ProductName)::INT AS rank
+  FROM (SELECT SalesRegion, ProductName, sum(salesamt_pstded) AS net FROM curated GROUP BY ALL))
+WHERE rank <= 5"""
+
+NET_SALES_BY_REGION_SQL = """
+SELECT SalesRegion, count(*) AS lines, count(DISTINCT OrderNumber) AS orders, sum(SalesAmount) AS gross,
+       sum(DiscountAmount) AS discount, sum(salesamt_pstded) AS net
+FROM curated GROUP BY SalesRegion"""
+
+SALES_BY_PROMOTION_SQL = """
+SELECT PromotionName, count(*) AS lines, count_if(DiscountAmount_Y_N = 'YES') AS flagged,
+       sum(SalesAmount) AS gross, sum(DiscountAmount) AS discount, sum(salesamt_pstded) AS net
+FROM curated GROUP BY PromotionName"""
+
+DISCOUNT_FLAG_SUMMARY_SQL = """
+SELECT DiscountAmount_Y_N, count(*) AS lines, count_if(DiscountAmount IS NULL) AS null_discount,
+       sum(SalesAmount) AS gross, sum(DiscountAmount) AS discount, sum(salesamt_pstded) AS net
+FROM curated GROUP BY DiscountAmount_Y_N"""
+
+MONTHLY_NET_SALES_SQL = """
+SELECT year(Orderdate)::INT AS year, month(Orderdate)::INT AS month, count(*) AS lines,
+       count(DISTINCT OrderNumber) AS orders, sum(SalesAmount) AS gross, sum(salesamt_pstded) AS net
+FROM curated GROUP BY ALL"""
+
+NET_SALES_ROLLUP_SQL = """
+SELECT (grouping(SalesRegion) + grouping(Category) + grouping(ProductName))::INT AS level,
+       SalesRegion, Category, ProductName, count(*) AS lines, sum(SalesAmount) AS gross,
+       sum(salesamt_pstded) AS net
+FROM curated GROUP BY ROLLUP (SalesRegion, Category, ProductName)"""
+
+ORDER_TOTALS_SQL = """
+SELECT OrderNumber, count(*) AS lines, sum(OrderQuantity)::BIGINT AS units, sum(SalesAmount) AS gross,
+       sum(salesamt_pstded) AS net
+FROM curated GROUP BY OrderNumber"""
+
+LARGEST_ORDERS_SQL = """
+SELECT row_number() OVER (ORDER BY gross DESC NULLS LAST, OrderNumber)::INT AS rank, *
+FROM (""" + ORDER_TOTALS_SQL + """)
+ORDER BY rank LIMIT 10"""
+
+DISTINCT_PRODUCTS_BY_REGION_SQL = """
+SELECT SalesRegion, count(DISTINCT ProductName) AS products, count(DISTINCT OrderNumber) AS orders
+FROM curated GROUP BY SalesRegion"""
+
+PRODUCT_FIRST_LAST_ORDER_SQL = """
+SELECT ProductName, min(Orderdate) AS first_order, max(Orderdate) AS last_order, count(*) AS lines,
+       count(DISTINCT OrderNumber) AS orders
+FROM curated GROUP BY ProductName"""
+
+RUNNING_NET_SALES_BY_REGION_SQL = """
+SELECT *, sum(net) OVER (PARTITION BY SalesRegion ORDER BY Orderdate) AS running_net
+FROM (SELECT SalesRegion, Orderdate, count(*) AS lines, coalesce(sum(salesamt_pstded), 0) AS net
+      FROM curated WHERE Orderdate IS NOT NULL GROUP BY ALL)"""
+
+PARETO_PRODUCTS_SQL = """
+SELECT rank, ProductName, net, cumulative, cumulative::DOUBLE / total::DOUBLE AS cumulative_share
+FROM (SELECT row_number() OVER w::INT AS rank, ProductName, net, sum(net) OVER w AS cumulative,
+             sum(net) OVER () AS total
+      FROM (SELECT ProductName, sum(salesamt_pstded) AS net FROM curated GROUP BY ProductName
+            HAVING sum(salesamt_pstded) IS NOT NULL)
+      WINDOW w AS (ORDER BY net DESC, ProductName ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+WHERE cumulative - net < 0.8 * total"""
+
+COLOR_SHARE_BY_CATEGORY_SQL = """
+SELECT Category, Color, lines, lines::DOUBLE / sum(lines) OVER (PARTITION BY Category) AS share
+FROM (SELECT Category, Color, count(*) AS lines FROM cleansed GROUP BY Category, Color)"""
+
+PRODUCT_CATEGORY_CONFLICTS_SQL = """
+SELECT ProductName, list_sort(list(DISTINCT Category)) AS categories, count(*) AS lines
+FROM cleansed WHERE Category <> 'NA' GROUP BY ProductName HAVING count(DISTINCT Category) >= 2"""
+
+SHIP_DELAY_BY_REGION_SQL = """
+SELECT SalesRegion,
+       count_if(Orderdate IS NOT NULL AND Shipdate IS NOT NULL) AS dated_lines,
+       avg(Shipdate - Orderdate)::DOUBLE AS avg_days,
+       min(Shipdate - Orderdate)::INT AS min_days, max(Shipdate - Orderdate)::INT AS max_days,
+       count_if(Shipdate > Duedate) AS late_lines, count_if(Shipdate < Orderdate) AS early_lines
+FROM raw GROUP BY SalesRegion"""
+
+STALE_SALES_AMOUNTS_SQL = """
+SELECT OrderNumber, ProductName, OrderQuantity, UnitPrice, SalesAmount,
+       OrderQuantity * UnitPrice AS expected, SalesAmount - OrderQuantity * UnitPrice AS difference
+FROM raw
+WHERE SalesAmount IS NOT NULL AND OrderQuantity IS NOT NULL AND UnitPrice IS NOT NULL
+  AND SalesAmount <> OrderQuantity * UnitPrice"""
+
+DEDUPLICATE_ORDER_LINES_SQL = """
+SELECT *, count(*) AS copies FROM raw GROUP BY ALL"""
