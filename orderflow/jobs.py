@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import cleanse, curate, raw, reports
 from orderflow.plans.layers import LayerTargets, RunResult, run_pipeline
-from orderflow.session import scratch_path
+from orderflow.session import scratch_path, stage
 from orderflow.sources import read_table
 
 
@@ -211,3 +211,173 @@ def strip_colors(spark: SparkSession, folder: str) -> DataFrame:
 def dormant_name_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     cleaned, _counts = cleanse.dormant_name_cleanup(cleansed_rows(spark, folder))
     return cleaned
+
+
+# --------------------------------------------------------------------------- amplification
+
+
+def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.schema import ORDER_COLUMNS
+
+    return order_lines(spark, folder).select(*ORDER_COLUMNS)
+
+
+def add_ordinal(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import amplify
+
+    return amplify.add_ordinal(_text_lines(spark, folder))
+
+
+def shift_order_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import amplify
+
+    return amplify.shift_order_numbers(amplify.add_ordinal(_text_lines(spark, folder)))
+
+
+def rewrite_dates(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import amplify
+
+    return amplify.rewrite_dates(amplify.add_ordinal(_text_lines(spark, folder)), "literal")
+
+
+def rewrite_dates_shift(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import amplify
+
+    return amplify.rewrite_dates(amplify.add_ordinal(_text_lines(spark, folder)), "shift")
+
+
+def raise_unit_price(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import amplify
+
+    return amplify.raise_unit_price(amplify.add_ordinal(_text_lines(spark, folder)))
+
+
+def replicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import amplify
+
+    return amplify.replicate_rows(_text_lines(spark, folder))
+
+
+def amplify_order_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Amplify the order lines threefold and write them as a CSV folder with the input header."""
+    from orderflow.operators import amplify
+    from orderflow.sinks import write_csv
+
+    out = stage(amplify.amplify(_text_lines(spark, folder)), "amplified")
+    write_csv(out, scratch_path(spark, "amplify_order_file"))
+    return out
+
+
+def amplify_distinct_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Threefold amplification with a running counter and shifted dates; also written as CSV."""
+    from orderflow.operators import amplify
+    from orderflow.sinks import write_csv
+
+    out = stage(
+        amplify.amplify(_text_lines(spark, folder), mode="shift", distinct_copies=True, keep_ordinal=True),
+        "amplified",
+    )
+    write_csv(out.drop("k"), scratch_path(spark, "amplify_distinct_copies"))
+    return out
+
+
+def amplify_to_target_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import amplify
+
+    out, _passes = amplify.amplify_to_target_rows(_text_lines(spark, folder))
+    return out
+
+
+def top_products_amplified(spark: SparkSession, folder: str) -> DataFrame:
+    """The three layers and the top-products report over the threefold amplified order file."""
+    from orderflow.operators import amplify
+
+    amplified = amplify.as_text(stage(amplify.amplify(_text_lines(spark, folder)), "amplified"))
+    return reports.top_products(curate.curated_layer(cleanse.cleansed_layer(raw.raw_layer(amplified))))
+
+
+# --------------------------------------------------------------------------- data quality
+
+
+def quarantine_bad_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with unreadable values; they are written to a quarantine table, the rest to the raw layer."""
+    from orderflow.operators import quality
+    from orderflow.plans.layers import run_raw_layer
+
+    bad, good = quality.split_bad_values(order_lines(spark, folder))
+    targets = run_targets(spark, "quarantine_bad_values")
+    database = targets.raw_table.split(".")[0]
+    bad = bad.select(*quality.ORDER_COLUMNS, "file_name", "failed_columns")
+    bad.write.mode("overwrite").saveAsTable(f"{database}.quarantined_order_lines")
+    run_raw_layer(good, targets)
+    return spark.table(f"{database}.quarantined_order_lines")
+
+
+def duplicate_lines_report(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import quality
+
+    return quality.duplicate_lines_report(order_lines(spark, folder))
+
+
+def product_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import quality
+
+    return quality.product_name_variants(order_lines(spark, folder))
+
+
+def order_number_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import quality
+
+    return quality.order_number_collisions(order_lines(spark, folder))
+
+
+def invalid_dates_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import quality
+
+    return quality.invalid_dates_by_file(order_lines(spark, folder))
+
+
+def late_arriving_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import quality
+
+    return quality.late_arriving_rows(order_lines(spark, folder))
+
+
+def quantity_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import quality
+
+    return quality.quantity_anomalies(order_lines(spark, folder))
+
+
+# --------------------------------------------------------------------------- estimates and samples
+
+
+def approx_distinct_products_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import approx
+
+    return approx.approx_distinct_products_by_region(curated_rows(spark, folder))
+
+
+def approx_distinct_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import approx
+
+    return approx.approx_distinct_orders_by_month(curated_rows(spark, folder))
+
+
+def approx_unit_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import approx
+
+    return approx.approx_unit_price_quantiles(cleansed_rows(spark, folder))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import approx
+
+    return approx.approx_heavy_hitter_products(order_lines(spark, folder))
+
+
+def sample_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible 1% sample of the stored raw layer."""
+    from orderflow.operators import approx
+
+    return approx.sample_rows(raw_layer(spark, folder), 0.01, seed=42)

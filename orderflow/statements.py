@@ -8,7 +8,7 @@ written out in SQL once and shared through common table expressions.
 
 from __future__ import annotations
 
-from orderflow.operators import cleanse, curate, raw, reports
+from orderflow.operators import cleanse, curate, quality, raw, reports
 
 LAYER_CTES = (
     f"WITH raw AS ({raw.RAW_LAYER_SQL}), "
@@ -50,4 +50,10 @@ EXPECTED_SQL: dict[str, str] = {
     "color_counts": layered(cleanse.COLOR_COUNTS_SQL),
     "color_vocabulary": layered(cleanse.COLOR_VOCABULARY_SQL),
     "split_size": layered(cleanse.SPLIT_SIZE_SQL),
+    "quarantine_bad_values": quality.QUARANTINE_BAD_VALUES_SQL,
+    "duplicate_lines_report": quality.DUPLICATE_LINES_REPORT_SQL,
+    "invalid_dates_by_file": quality.INVALID_DATES_BY_FILE_SQL,
+    "late_arriving_rows": quality.LATE_ARRIVING_ROWS_SQL,
+    "quantity_anomalies": quality.QUANTITY_ANOMALIES_SQL,
+    "order_number_collisions": quality.ORDER_NUMBER_COLLISIONS_SQL,
 }
