@@ -381,3 +381,86 @@ def sample_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     from orderflow.operators import approx
 
     return approx.sample_rows(raw_layer(spark, folder), 0.01, seed=42)
+
+
+# --------------------------------------------------------------------------- order files and messages
+
+
+def parse_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the exported order files; quarantine malformed lines and store the parsed rows as raw input."""
+    from orderflow.operators import files
+
+    parsed, quarantine = files.parse_order_files(order_file_lines(spark, folder))
+    root = scratch_path(spark, "parse_order_files")
+    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    parsed.write.mode("overwrite").parquet(f"{root}/parsed")
+    return spark.read.parquet(f"{root}/parsed")
+
+
+def file_line_stats(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import files
+
+    return files.file_line_stats(order_file_lines(spark, folder))
+
+
+def decode_order_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded order-line messages; undecodable ones are written to a quarantine folder."""
+    from orderflow.operators import messages
+
+    decoded, quarantine = messages.decode_messages(order_messages(spark, folder))
+    quarantine.write.mode("overwrite").parquet(scratch_path(spark, "message_quarantine"))
+    return decoded
+
+
+def late_message_report(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.operators import messages
+
+    return messages.late_message_report(order_messages(spark, folder))
+
+
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream the Parquet table ``name`` of ``folder`` (its one file arrives as one micro-batch)."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def publish_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every order-file line as an unkeyed JSON-array message, with a checkpoint.
+
+    The topic here is a JSON file sink under the scratch folder; with a broker
+    the same call takes ``format="kafka"`` and the broker options.  Returns
+    the published messages (read back from the sink) with their line
+    coordinates.
+    """
+    from orderflow.operators import messages
+    from orderflow.sinks import publish_messages
+
+    root = scratch_path(spark, "publish_order_lines")
+    lines = table_stream(spark, folder, "order_file_lines")
+    encoded = messages.encode_messages(lines, sep="\t")
+    query = publish_messages(
+        encoded.select("value", "file_name", "line_no"),
+        {"path": f"{root}/topic"},
+        format="json",
+        checkpoint=f"{root}/checkpoint",
+    )
+    query.awaitTermination()
+    return messages.encode_messages(order_file_lines(spark, folder), sep="\t").select("file_name", "line_no", "value")
+
+
+def export_targets(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], dict]:
+    """Run the pipeline, then read the five stored datasets back from their CSV folders."""
+    from orderflow.plans.warehouse import read_stored_datasets
+
+    targets = run_targets(spark, "warehouse_export")
+    run_pipeline(order_lines(spark, folder), targets)
+    return read_stored_datasets(spark, targets), {"path": f"{scratch_path(spark, 'warehouse')}"}
+
+
+def warehouse_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the five stored datasets into warehouse tables (Parquet folders standing in for a JDBC warehouse)."""
+    from orderflow.plans.warehouse import export_layers
+
+    frames, options = export_targets(spark, folder)
+    return export_layers(frames, options, format="parquet")

@@ -75,19 +75,23 @@ def fill_missing_text(df: DataFrame, token: str = NA_TOKEN, columns: Iterable[st
     return df.fillna(token, subset=cols)
 
 
-def repair(df: DataFrame, dedup_ignore: Iterable[str] = ()) -> DataFrame:
-    """Deduplicate, then repair names, quantities and sales (the state the profile sees)."""
+def repair(df: DataFrame, dedup_ignore: Iterable[str] = (), dedup: bool = True) -> DataFrame:
+    """Deduplicate, then repair names, quantities and sales (the state the profile sees).
+
+    ``dedup=False`` skips the deduplication, for rows without a row id whose
+    default deduplication (which compares the id) would remove nothing anyway.
+    """
+    deduped = deduplicate(df, dedup_ignore) if dedup else df
     return (
-        df.transform(lambda d: deduplicate(d, dedup_ignore))
-        .transform(normalize_product_name)
+        deduped.transform(normalize_product_name)
         .transform(default_quantity)
         .transform(recompute_sales)
     )
 
 
-def cleansed_layer(raw: DataFrame, dedup_ignore: Iterable[str] = ()) -> DataFrame:
+def cleansed_layer(raw: DataFrame, dedup_ignore: Iterable[str] = (), dedup: bool = True) -> DataFrame:
     """Build the cleansed layer from the raw layer (see :func:`cleansed_with_profile`)."""
-    return repair(raw, dedup_ignore).transform(fill_missing_text)
+    return repair(raw, dedup_ignore, dedup).transform(fill_missing_text)
 
 
 def cleansed_with_profile(raw: DataFrame, dedup_ignore: Iterable[str] = ()) -> tuple[DataFrame, DataFrame]:

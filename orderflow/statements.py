@@ -8,7 +8,7 @@ written out in SQL once and shared through common table expressions.
 
 from __future__ import annotations
 
-from orderflow.operators import cleanse, curate, quality, raw, reports
+from orderflow.operators import cleanse, curate, messages, quality, raw, reports
 
 LAYER_CTES = (
     f"WITH raw AS ({raw.RAW_LAYER_SQL}), "
@@ -56,4 +56,5 @@ EXPECTED_SQL: dict[str, str] = {
     "late_arriving_rows": quality.LATE_ARRIVING_ROWS_SQL,
     "quantity_anomalies": quality.QUANTITY_ANOMALIES_SQL,
     "order_number_collisions": quality.ORDER_NUMBER_COLLISIONS_SQL,
+    "late_message_report": messages.LATE_MESSAGE_REPORT_SQL,
 }
