@@ -18,8 +18,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Scan a CSV file or folder with a header; every column is a string."""
-    opts = {"header": "true", "inferSchema": "false"}
+    """Scan a CSV file or folder with a header; every column is a string.
+
+    Quotes are ``"`` and a doubled ``""`` inside a quoted field stands for one.
+    """
+    opts = {"header": "true", "inferSchema": "false", "quote": '"', "escape": '"'}
     opts.update({k: str(v) for k, v in options.items()})
     return spark.read.options(**opts).csv(path)
 
@@ -30,7 +33,7 @@ def scan_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
     Inference costs an extra pass over the input (or over ``sampling_ratio``
     of it); prefer :func:`scan_csv` plus explicit typing for production loads.
     """
-    opts = {"header": "true", "inferSchema": "true", "samplingRatio": str(sampling_ratio)}
+    opts = {"header": "true", "inferSchema": "true", "samplingRatio": str(sampling_ratio), "quote": '"', "escape": '"'}
     opts.update({k: str(v) for k, v in options.items()})
     return spark.read.options(**opts).csv(path)
 
