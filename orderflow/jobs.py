@@ -464,3 +464,24 @@ def warehouse_export(spark: SparkSession, folder: str) -> DataFrame:
 
     frames, options = export_targets(spark, folder)
     return export_layers(frames, options, format="parquet")
+
+
+# --------------------------------------------------------------------------- models
+
+
+def product_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.models.segments import product_segments as segments
+
+    return segments(curated_rows(spark, folder))
+
+
+def monthly_net_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.models.forecast import monthly_net_sales_forecast as forecast
+
+    return forecast(curated_rows(spark, folder))
+
+
+def missing_quantity_model(spark: SparkSession, folder: str) -> DataFrame:
+    from orderflow.models.quantity import missing_quantity_model as model
+
+    return model(stage(raw_rows(spark, folder), "raw_rows"))
