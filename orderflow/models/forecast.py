@@ -1,7 +1,9 @@
-"""Monthly net-sales forecast per region: linear trend plus monthly seasonal offsets.
+"""Monthly net-sales forecast per region: a linear trend fitted to the recent months.
 
 The fit is closed-form least squares from five sums per region, so it is
-one aggregation over the monthly history, computed in Spark.
+one aggregation over the monthly history, computed in Spark.  Fitting only
+the last ``window`` months follows the current level and growth rather than
+the ramp-up years; optional calendar-month offsets add seasonality.
 """
 
 from __future__ import annotations
@@ -41,17 +43,29 @@ def fit_trend_season(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     return trend, season
 
 
-def monthly_net_sales_forecast(curated: DataFrame, horizon: int = 3, last_t: int | None = None) -> DataFrame:
+def monthly_net_sales_forecast(
+    curated: DataFrame,
+    horizon: int = 3,
+    last_t: int | None = None,
+    window: int = 24,
+    seasonal: bool = False,
+) -> DataFrame:
     """Forecast net sales per region for the ``horizon`` months after the history's last month.
 
     ``last_t`` (year*12 + month - 1) fixes the last observed month; by
-    default it is the latest month present in any region.
+    default it is the latest month present in any region.  The trend is
+    fitted on the last ``window`` months; with ``seasonal`` the mean residual
+    of each calendar month over the whole history is added.
     """
     history = monthly_history(curated)
     if last_t is not None:
         history = history.where(F.col("t") <= last_t)
-    trend, season = fit_trend_season(history)
     end = history.agg(F.max("t").alias("end"))
+    recent = history.join(F.broadcast(end), F.col("t") > F.col("end") - window).drop("end")
+    trend, _ = fit_trend_season(recent)
+    _, season = fit_trend_season(history) if seasonal else (None, history.limit(0).select(
+        "SalesRegion", F.lit(0).alias("moy"), F.lit(0.0).alias("seasonal")
+    ))
     future = trend.join(F.broadcast(end), how="inner", on=F.lit(True)).withColumn(
         "t", F.explode(F.sequence(F.col("end") + 1, F.col("end") + horizon))
     )
