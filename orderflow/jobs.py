@@ -304,7 +304,7 @@ def quarantine_bad_values(spark: SparkSession, folder: str) -> DataFrame:
     from orderflow.operators import quality
     from orderflow.plans.layers import run_raw_layer
 
-    bad, good = quality.split_bad_values(order_lines(spark, folder))
+    bad, good = quality.split_bad_values(stage(quality.mark_bad_values(order_lines(spark, folder)), "marked"))
     targets = run_targets(spark, "quarantine_bad_values")
     database = targets.raw_table.split(".")[0]
     bad = bad.select(*quality.ORDER_COLUMNS, "file_name", "failed_columns")
@@ -390,7 +390,8 @@ def parse_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the exported order files; quarantine malformed lines and store the parsed rows as raw input."""
     from orderflow.operators import files
 
-    parsed, quarantine = files.parse_order_files(order_file_lines(spark, folder))
+    classified = stage(files.classify_lines(order_file_lines(spark, folder)), "classified_lines")
+    parsed, quarantine = files.parse_order_files(classified)
     root = scratch_path(spark, "parse_order_files")
     quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
     parsed.write.mode("overwrite").parquet(f"{root}/parsed")
@@ -407,7 +408,8 @@ def decode_order_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded order-line messages; undecodable ones are written to a quarantine folder."""
     from orderflow.operators import messages
 
-    decoded, quarantine = messages.decode_messages(order_messages(spark, folder))
+    tagged = stage(messages.tag_messages(order_messages(spark, folder)), "tagged_messages")
+    decoded, quarantine = messages.decode_messages(tagged)
     quarantine.write.mode("overwrite").parquet(scratch_path(spark, "message_quarantine"))
     return decoded
 

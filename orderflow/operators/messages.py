@@ -24,24 +24,38 @@ def encode_messages(lines: DataFrame, sep: str = "\t", column: str = "value") ->
     return lines.withColumn(column, F.to_json(arr))
 
 
-def _decoded_fields(value: Column) -> tuple[Column, Column]:
-    """(fields or NULL, reason) for a message value."""
-    v = F.try_parse_json(value)
-    is_str_array = F.schema_of_variant(v).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    arr = F.when(is_str_array, F.try_variant_get(v, "$", "array<string>"))
-    n = F.size(arr)
-    one_line = csv_split(F.element_at(arr, 1), ",")
-    fields = F.when(n == 1, one_line).when(n == len(ORDER_COLUMNS), F.transform(arr, lambda x: F.nullif(x, F.lit(""))))
+def tag_messages(messages: DataFrame) -> DataFrame:
+    """Add ``_fields`` (the 17 decoded fields, or NULL) and ``reason`` (NULL for a good message).
+
+    Built in small steps that refer to earlier steps by column name, so each
+    expensive parse (JSON, CSV tokenising) runs once per message.
+    """
+    value = F.col("value")
+    step = messages.withColumns(
+        {
+            "_is_str_array": F.schema_of_variant(F.try_parse_json(value)).isin("ARRAY<STRING>", "ARRAY<VOID>"),
+            "_arr": F.from_json(value, "array<string>"),
+        }
+    )
+    step = step.withColumn("_n", F.when(F.col("_is_str_array"), F.size("_arr")))
+    step = step.withColumn("_line", F.when(F.col("_n") == 1, F.element_at("_arr", 1)))
+    step = step.withColumn("_one", csv_split(F.col("_line"), ","))
+    step = step.withColumn(
+        "_fields",
+        F.when(F.col("_n") == 1, F.col("_one")).when(
+            F.col("_n") == len(ORDER_COLUMNS), F.transform("_arr", lambda x: F.nullif(x, F.lit("")))
+        ),
+    )
     reason = (
         F.when(value.isNull(), F.lit("null value"))
-        .when(v.isNull(), F.lit("invalid json"))
-        .when(~is_str_array, F.lit("not an array of strings"))
-        .when(n == 0, F.lit("empty"))
-        .when((n == 1) & one_line.isNull(), F.lit("malformed csv line"))
-        .when(fields.isNull() | (F.size(fields) != len(ORDER_COLUMNS)), F.lit("wrong field count"))
-        .when(F.element_at(fields, 1) == "OrderNumber", F.lit("header"))
+        .when(F.col("_arr").isNull(), F.lit("invalid json"))
+        .when(~F.col("_is_str_array"), F.lit("not an array of strings"))
+        .when(F.col("_n") == 0, F.lit("empty"))
+        .when((F.col("_n") == 1) & F.col("_one").isNull(), F.lit("malformed csv line"))
+        .when(F.col("_fields").isNull() | (F.size("_fields") != len(ORDER_COLUMNS)), F.lit("wrong field count"))
+        .when(F.element_at("_fields", 1) == "OrderNumber", F.lit("header"))
     )
-    return fields, reason
+    return step.withColumn("reason", reason).drop("_is_str_array", "_arr", "_n", "_line", "_one")
 
 
 def decode_messages(messages: DataFrame, keep_value: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -50,10 +64,11 @@ def decode_messages(messages: DataFrame, keep_value: bool = False) -> tuple[Data
     Returns (decoded rows with topic, kafka_partition, msg_offset, ts and the
     fields, plus the raw value when ``keep_value``; quarantined messages with
     their coordinates, value and reason).  Empty arrays and header lines are
-    dropped, not quarantined.
+    dropped, not quarantined.  A frame already tagged by :func:`tag_messages`
+    (for instance a stored copy, so both outputs share one decoding pass) is
+    split as it is.
     """
-    fields, reason = _decoded_fields(F.col("value"))
-    tagged = messages.withColumn("_fields", fields).withColumn("reason", reason)
+    tagged = tag_messages(messages) if "reason" not in messages.columns else messages
     decoded = tagged.where(F.col("reason").isNull()).select(
         "topic", "kafka_partition", "msg_offset", "ts",
         *[F.col("_fields")[i].alias(c) for i, c in enumerate(ORDER_COLUMNS)],

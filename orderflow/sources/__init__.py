@@ -6,6 +6,7 @@ from orderflow.sources.files import (
     scan_csv_inferred,
     scan_datasets,
     scan_lines,
+    spread,
 )
 
-__all__ = ["read_table", "scan_csv", "scan_csv_inferred", "scan_datasets", "scan_lines"]
+__all__ = ["read_table", "scan_csv", "scan_csv_inferred", "scan_datasets", "scan_lines", "spread"]

@@ -12,9 +12,49 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Spread copies of narrow inputs made in this application, by (application, path, size, mtime).
+_SPREAD_COPIES: dict[tuple, str] = {}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small input stored as one large row group scans in a single task, and
+    all row-wise work before the first shuffle (typing, tokenising, JSON
+    decoding, and filters that Catalyst pushes down to the scan) would run on
+    one core.  Such an input is rewritten once as one file per core under the
+    shared checkpoint folder and read from there; inputs that already scan in
+    enough splits pass through unchanged, so this never adds work at scale.
+    """
+    from orderflow.session import stage
+
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return stage(df.repartition(cores), "spread")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored in ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` stored in ``folder``, spread over the cores when it scans narrowly."""
+    import os
+
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
+    if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return df
+    local = path.replace("file:", "", 1)
+    stat = os.stat(local) if os.path.exists(local) else None
+    key = (spark.sparkContext.applicationId, path, stat.st_size if stat else None, stat.st_mtime if stat else None)
+    cached = _SPREAD_COPIES.get(key) if stat else None
+    if cached is not None:
+        try:
+            return spark.read.parquet(cached)
+        except Exception:
+            _SPREAD_COPIES.pop(key, None)
+    copy = spread(df)
+    if stat:
+        _SPREAD_COPIES[key] = copy.inputFiles()[0].rsplit("/", 1)[0] if copy.inputFiles() else None
+    return copy
 
 
 def scan_csv(spark: SparkSession, path: str, **options) -> DataFrame:
