@@ -487,3 +487,16 @@ def missing_quantity_model(spark: SparkSession, folder: str) -> DataFrame:
     from orderflow.models.quantity import missing_quantity_model as model
 
     return model(stage(raw_rows(spark, folder), "raw_rows"))
+
+
+# --------------------------------------------------------------------------- corrected deduplication
+
+
+def cleansed_layer_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleansed layer with real duplicates removed: rows equal in the 17 columns are kept once (id ignored)."""
+    return cleanse.cleansed_layer(raw_rows(spark, folder), dedup_ignore=["id"])
+
+
+def top_products_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Top products by net sales over the deduplicated cleansed layer."""
+    return reports.top_products(curate.curated_layer(cleansed_layer_dedup(spark, folder)))

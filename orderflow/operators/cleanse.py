@@ -251,3 +251,6 @@ SPLIT_SIZE_SQL = (
     )
     + ", CASE WHEN strpos(ProductName, '-') > 0 THEN split_part(ProductName, '-', 2) END AS size FROM cleansed"
 )
+
+# The cleansed layer with duplicates removed (id ignored), over a ``raw`` view without ids.
+CLEANSED_LAYER_DEDUP_SQL = CLEANSED_LAYER_SQL.replace(" FROM raw", " FROM (SELECT DISTINCT * FROM raw)")

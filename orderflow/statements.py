@@ -9,6 +9,7 @@ written out in SQL once and shared through common table expressions.
 from __future__ import annotations
 
 from orderflow.operators import cleanse, curate, messages, quality, raw, reports
+from orderflow.streaming.ingest import STREAM_FILE_INGEST_SQL
 
 LAYER_CTES = (
     f"WITH raw AS ({raw.RAW_LAYER_SQL}), "
@@ -57,4 +58,11 @@ EXPECTED_SQL: dict[str, str] = {
     "quantity_anomalies": quality.QUANTITY_ANOMALIES_SQL,
     "order_number_collisions": quality.ORDER_NUMBER_COLLISIONS_SQL,
     "late_message_report": messages.LATE_MESSAGE_REPORT_SQL,
+    "message_counts_by_window": messages.MESSAGE_COUNTS_BY_WINDOW_SQL,
+    "stream_top_products": layered(reports.TOP_PRODUCTS_SQL),
+    "stream_file_ingest": STREAM_FILE_INGEST_SQL,
+    "top_products_dedup": (
+        f"WITH raw AS ({raw.RAW_LAYER_SQL}), cleansed AS ({cleanse.CLEANSED_LAYER_DEDUP_SQL}), "
+        f"curated AS ({curate.CURATED_LAYER_SQL}) " + reports.TOP_PRODUCTS_SQL.strip()
+    ),
 }
