@@ -130,14 +130,30 @@ def message_counts_by_window(messages: DataFrame, width: str = "10 minutes") ->
 def mark_redeliveries(decoded: DataFrame, within: str = "15 minutes") -> DataFrame:
     """Add ``redelivery``: another message with the identical value came earlier by at most ``within``.
 
-    Earlier means smaller (ts, kafka_partition, msg_offset), on any topic.  The
-    nearest earlier copy decides, found with ``lag`` over the rows of one value.
+    Earlier means smaller (ts, kafka_partition, msg_offset), on any topic.
+    Messages are grouped by value and by ``within``-wide buckets of ts: every
+    message but the first of its bucket has an earlier copy less than
+    ``within`` before it, and the first one only needs the latest copy of the
+    previous bucket.  Both come from aggregates (combined map-side), so a
+    value repeated very often is never gathered into one task or one window.
     """
-    w = Window.partitionBy("value").orderBy("ts", "kafka_partition", "msg_offset")
-    prev_ts = F.lag("ts").over(w)
-    return decoded.withColumn(
-        "redelivery", F.coalesce(F.col("ts") - prev_ts <= F.expr(f"INTERVAL {within}"), F.lit(False))
+    width = F.expr(f"INTERVAL {within}")
+    micros = F.unix_micros(F.timestamp_seconds(F.lit(0)) + width)
+    order = F.struct("ts", "kafka_partition", "msg_offset", "topic")
+    keyed = decoded.withColumn("_b", F.floor(F.unix_micros("ts") / micros))
+    buckets = keyed.groupBy("value", "_b").agg(F.min(order).alias("_first"), F.max("ts").alias("_last_ts"))
+    previous = buckets.select("value", (F.col("_b") + 1).alias("_b"), F.col("_last_ts").alias("_prev_last"))
+    firsts = buckets.join(previous, ["value", "_b"], "left").select(
+        "value",
+        "_b",
+        "_first",
+        F.coalesce(F.col("_first.ts") - F.col("_prev_last") <= width, F.lit(False)).alias("_first_redelivered"),
     )
+    marked = keyed.join(firsts, ["value", "_b"])
+    is_first = order == F.col("_first")
+    return marked.withColumn(
+        "redelivery", F.when(is_first, F.col("_first_redelivered")).otherwise(F.lit(True))
+    ).drop("_b", "_first", "_first_redelivered")
 
 
 # The same reports in DuckDB SQL over the ``order_messages`` view.

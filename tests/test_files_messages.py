@@ -173,3 +173,33 @@ def test_late_messages_independent_of_block_size(spark, odd_dir):
     a = Counter(tuple(r) for r in messages.late_message_report(src, block=7).collect())
     b = Counter(tuple(r) for r in messages.late_message_report(src).collect())
     assert a == b and len(a) > 0
+
+
+def test_redeliveries_at_bucket_edges(spark):
+    import datetime as dt
+
+    # Made-up messages: copies of one value around the 15-minute edges, and a chain of copies.
+    t0 = dt.datetime(2014, 8, 1, 0, 0, 0)
+    rows = [
+        ("t", 0, 1, t0 + dt.timedelta(minutes=14, seconds=59), "A"),
+        ("t", 0, 2, t0 + dt.timedelta(minutes=15, seconds=1), "A"),
+        ("t", 1, 1, t0, "B"),
+        ("t", 1, 2, t0 + dt.timedelta(minutes=15), "B"),
+        ("t", 2, 1, t0, "C"),
+        ("t", 2, 2, t0 + dt.timedelta(minutes=15, microseconds=1), "C"),
+        ("t", 3, 1, t0, "D"),
+        ("t", 3, 2, t0 + dt.timedelta(minutes=10), "D"),
+        ("t", 3, 3, t0 + dt.timedelta(minutes=20), "D"),
+        ("u", 3, 1, t0 + dt.timedelta(minutes=20), "D"),
+        ("t", 4, 9, t0 + dt.timedelta(hours=2), "E"),
+        ("t", 5, 1, t0 + dt.timedelta(hours=2), "E"),
+    ]
+    df = spark.createDataFrame(rows, "topic string, kafka_partition int, msg_offset long, ts timestamp, value string")
+    got = {(r.topic, r.kafka_partition, r.msg_offset): r.redelivery for r in messages.mark_redeliveries(df).collect()}
+    assert got == {
+        ("t", 0, 1): False, ("t", 0, 2): True,
+        ("t", 1, 1): False, ("t", 1, 2): True,
+        ("t", 2, 1): False, ("t", 2, 2): False,
+        ("t", 3, 1): False, ("t", 3, 2): True, ("t", 3, 3): True, ("u", 3, 1): True,
+        ("t", 4, 9): False, ("t", 5, 1): True,
+    }
