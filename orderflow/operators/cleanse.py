@@ -50,12 +50,8 @@ def recompute_sales(df: DataFrame) -> DataFrame:
     return df.withColumn("SalesAmount", F.col("OrderQuantity") * F.col("UnitPrice"))
 
 
-def profile_missing(df: DataFrame) -> DataFrame:
-    """One row with, per column, the count of NULLs (and of the text ``NaN`` in text columns).
-
-    Dates, numbers and ids count only NULL; the text ``NA`` does not count.
-    One aggregate pass with map-side partial counts.
-    """
+def missing_counts(df: DataFrame) -> list:
+    """Aggregate columns counting, per column, NULLs (and the text ``NaN`` in text columns)."""
     aggs = []
     for field in df.schema.fields:
         c = F.col(field.name)
@@ -66,7 +62,16 @@ def profile_missing(df: DataFrame) -> DataFrame:
         else:
             missing = c.isNull()
         aggs.append(F.count_if(missing).alias(field.name))
-    return df.agg(*aggs)
+    return aggs
+
+
+def profile_missing(df: DataFrame) -> DataFrame:
+    """One row with, per column, the count of NULLs (and of the text ``NaN`` in text columns).
+
+    Dates, numbers and ids count only NULL; the text ``NA`` does not count.
+    One aggregate pass with map-side partial counts.
+    """
+    return df.agg(*missing_counts(df))
 
 
 def fill_missing_text(df: DataFrame, token: str = NA_TOKEN, columns: Iterable[str] = TEXT_COLUMNS) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import types as T
 
 from orderflow.operators import cleanse, curate, raw, reports
 from orderflow.sinks import count_table, replace_table, write_csv
@@ -82,14 +83,24 @@ def run_raw_layer(order_lines: DataFrame, targets: LayerTargets, result: RunResu
 def run_cleansed_layer(
     raw_layer: DataFrame, targets: LayerTargets, dedup_ignore=(), result: RunResult | None = None
 ) -> RunResult:
-    """Cleansed layer from the stored raw layer, with its missing-value profile as a side output."""
+    """Cleansed layer from the stored raw layer, with its missing-value profile as a side output.
+
+    The profile is observed while the layer is written (``DataFrame.observe``),
+    so it costs no extra pass over the rows.
+    """
     result = result or RunResult()
-    layer, profile = cleanse.cleansed_with_profile(raw_layer, dedup_ignore)
-    write_csv(profile, targets.profile_csv, single_file=True)
-    result.profile = profile.sparkSession.read.schema(profile.schema).option("header", "true").csv(targets.profile_csv)
+    spark = raw_layer.sparkSession
+    repaired = cleanse.repair(raw_layer, dedup_ignore)
+    observation = Observation("missing_value_profile")
+    layer = repaired.observe(observation, *cleanse.missing_counts(repaired)).transform(cleanse.fill_missing_text)
     result.cleansed, result.counts[targets.cleansed_table] = _store(
         layer, targets.cleansed_table, targets.cleansed_csv
     )
+    counts = observation.get
+    profile_schema = T.StructType([T.StructField(c, T.LongType(), False) for c in repaired.columns])
+    profile = spark.createDataFrame([tuple(int(counts[c]) for c in repaired.columns)], profile_schema)
+    write_csv(profile, targets.profile_csv, single_file=True)
+    result.profile = spark.read.schema(profile_schema).option("header", "true").csv(targets.profile_csv)
     return result
 
 
