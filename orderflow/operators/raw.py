@@ -42,6 +42,13 @@ def project_order_lines(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*lead, *ORDER_COLUMNS, *keep)
 
 
+def parse_dates(df: DataFrame, columns=DATE_COLUMNS, fmt: str = "M/d/yyyy") -> DataFrame:
+    """Convert date text columns to dates; text not naming a real date in ``fmt`` becomes NULL."""
+    if fmt == "M/d/yyyy":
+        return df.withColumns({c: parse_date_mdy(c) for c in columns})
+    return df.withColumns({c: F.try_to_date(F.col(c), fmt) for c in columns})
+
+
 def typed_column(name: str) -> Column:
     """The typing rule of one order-line column applied to its text."""
     if name in DATE_COLUMNS:
