@@ -14,11 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 def write_csv(df: DataFrame, path: str, single_file: bool = False, **options) -> None:
     """Replace the folder ``path`` with ``df`` as CSV with a header.
 
-    ``single_file`` collapses the output to one part file; use it only for
-    bounded results such as top-n reports, since it funnels every row through
-    one task.
+    Values are written as they are (no trimming of surrounding spaces) and a
+    quote inside a value is doubled.  ``single_file`` collapses the output to
+    one part file; use it only for bounded results such as top-n reports,
+    since it funnels every row through one task.
     """
-    opts = {"header": "true"}
+    opts = {
+        "header": "true",
+        "quote": '"',
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
     opts.update({k: str(v) for k, v in options.items()})
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").options(**opts).csv(path)

@@ -96,3 +96,16 @@ def test_layer_jobs_keep_every_row(spark, small_dir):
 
     assert_same(jobs.raw_layer(spark, small_dir), small_dir, RAW_LAYER_SQL, drop=("id",))
     assert_same(jobs.curated_layer(spark, small_dir), small_dir, layered("SELECT * FROM curated"), drop=("id",))
+
+
+def test_csv_round_trip_keeps_text(spark, tmp_out):
+    # Made-up values with spaces, quotes and commas; an empty string reads back as NULL, the CSV convention.
+    rows = [(" a ", 'say "hi", ok'), ("", None), ("x", "  ")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    path = os.path.join(tmp_out, "rt")
+    write_csv(df, path)
+    write_csv(df, path)
+    back = scan_csv(spark, path)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(
+        [(" a ", 'say "hi", ok'), (None, None), ("x", "  ")], key=repr
+    )
