@@ -37,7 +37,15 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
-    spark = SparkSession.builder.appName("orderflow-pipeline").getOrCreate()
+    spark = (
+        SparkSession.builder.appName("orderflow-pipeline")
+        # Defaults only; settings given to spark-submit take precedence.
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(128 * 1024 * 1024))
+        .getOrCreate()
+    )
     try:
         targets = LayerTargets.under(args.output, args.database)
         result = run_pipeline(read_order_lines(spark, args.input, args.format), targets, args.dedup_ignore, args.top)

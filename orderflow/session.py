@@ -52,3 +52,25 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Bytes of input a range partition should hold when a job sizes its own shuffle.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def target_partitions(df: DataFrame, bytes_per_partition: int = PARTITION_BYTES) -> int:
+    """Number of partitions for a user-sized shuffle (range partitioning) of ``df``.
+
+    At least ``spark.sql.shuffle.partitions``; more when Catalyst's size
+    estimate of the frame says partitions would exceed ``bytes_per_partition``.
+    Unknown estimates (Spark reports them as enormous) fall back to the setting.
+    """
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return base
+    if size <= 0 or size >= 1 << 60:
+        return base
+    return max(base, -(-size // bytes_per_partition))
