@@ -194,7 +194,6 @@ def dormant_name_cleanup(cleansed: DataFrame, sep: str = "-") -> tuple[DataFrame
 
 
 __all__ = [
-    "ORDER_COLUMNS",
     "cleansed_layer",
     "cleansed_with_profile",
     "color_counts",

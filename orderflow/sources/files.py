@@ -39,21 +39,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     import os
 
     path = f"{folder.rstrip('/')}/{name}.parquet"
+    local = path.replace("file:", "", 1)
+    stat = os.stat(local) if os.path.isfile(local) else None
+    key = (spark.sparkContext.applicationId, path, stat.st_size, stat.st_mtime) if stat else None
+    if key in _SPREAD_COPIES:
+        return spark.read.parquet(_SPREAD_COPIES[key])
     df = spark.read.parquet(path)
     if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
         return df
-    local = path.replace("file:", "", 1)
-    stat = os.stat(local) if os.path.exists(local) else None
-    key = (spark.sparkContext.applicationId, path, stat.st_size if stat else None, stat.st_mtime if stat else None)
-    cached = _SPREAD_COPIES.get(key) if stat else None
-    if cached is not None:
-        try:
-            return spark.read.parquet(cached)
-        except Exception:
-            _SPREAD_COPIES.pop(key, None)
     copy = spread(df)
-    if stat:
-        _SPREAD_COPIES[key] = copy.inputFiles()[0].rsplit("/", 1)[0] if copy.inputFiles() else None
+    files = copy.inputFiles()
+    if key is not None and files:
+        _SPREAD_COPIES[key] = files[0].rsplit("/", 1)[0]
     return copy
 
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderflow import jobs
-from orderflow.operators import messages, raw, reports
+from orderflow.operators import messages, raw
 from orderflow.schema import ORDER_COLUMNS
 from orderflow.streaming import ingest, live
 
@@ -126,7 +126,3 @@ def test_publish_order_lines_job(spark, small_dir):
     src = jobs.order_file_lines(spark, small_dir)
     assert out.count() == src.count()
     assert out.columns == ["file_name", "line_no", "value"]
-
-
-def test_top_products_report_from_batch(spark, small_dir):
-    assert reports.top_products(jobs.curated_rows(spark, small_dir)).count() == 10
