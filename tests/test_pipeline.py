@@ -109,3 +109,10 @@ def test_csv_round_trip_keeps_text(spark, tmp_out):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(
         [(" a ", 'say "hi", ok'), (None, None), ("x", "  ")], key=repr
     )
+
+
+def test_cleansed_layer_job_matches_statement(spark, small_dir):
+    from orderflow.statements import layered
+    from tests.compare import assert_same
+
+    assert_same(jobs.cleansed_layer(spark, small_dir), small_dir, layered("SELECT * FROM cleansed"), drop=("id",))

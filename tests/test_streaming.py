@@ -121,6 +121,29 @@ def test_message_counts_restart(spark, small_dir, tmp_out, message_landing):
     assert Counter(tuple(r) for r in spark.read.parquet(out).collect()) == Counter(tuple(r) for r in want.collect())
 
 
+def test_publish_stream_restart(spark, small_dir, tmp_out):
+    import json
+
+    from orderflow.sinks import publish_messages
+
+    table = pq.read_table(os.path.join(small_dir, "order_file_lines.parquet"))
+    landing = os.path.join(tmp_out, "lines")
+    os.makedirs(landing)
+    paths = _land(table, "file_name", "line_no", landing)
+    held = _hold_back(paths, 1, os.path.join(tmp_out, "held"))
+    schema = spark.read.parquet(os.path.join(small_dir, "order_file_lines.parquet")).schema
+    topic, ckpt = os.path.join(tmp_out, "topic"), os.path.join(tmp_out, "ckpt")
+    for step in range(2):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        encoded = messages.encode_messages(stream, "\t").select("value")
+        publish_messages(encoded, {"path": topic}, format="json", checkpoint=ckpt).awaitTermination()
+        if step == 0:
+            _release(held)
+    sent = Counter(json.dumps(json.loads(r.value)) for r in spark.read.json(topic).collect())
+    want = Counter(json.dumps([] if v == "" else v.split("\t")) for v in table["value"].to_pylist())
+    assert sent == want
+
+
 def test_publish_order_lines_job(spark, small_dir):
     out = jobs.publish_order_lines(spark, small_dir)
     src = jobs.order_file_lines(spark, small_dir)
