@@ -60,15 +60,16 @@ def monthly_net_sales_forecast(
     history = monthly_history(curated)
     if last_t is not None:
         history = history.where(F.col("t") <= last_t)
-    end = history.agg(F.max("t").alias("end"))
-    recent = history.join(F.broadcast(end), F.col("t") > F.col("end") - window).drop("end")
+    end = history.agg(F.max("t")).first()[0]
+    if end is None:
+        end = 0
+    recent = history.where(F.col("t") > F.lit(end - window))
     trend, _ = fit_trend_season(recent)
-    _, season = fit_trend_season(history) if seasonal else (None, history.limit(0).select(
-        "SalesRegion", F.lit(0).alias("moy"), F.lit(0.0).alias("seasonal")
-    ))
-    future = trend.join(F.broadcast(end), how="inner", on=F.lit(True)).withColumn(
-        "t", F.explode(F.sequence(F.col("end") + 1, F.col("end") + horizon))
-    )
+    if seasonal:
+        _, season = fit_trend_season(history)
+    else:
+        season = history.limit(0).select("SalesRegion", F.lit(0).alias("moy"), F.lit(0.0).alias("seasonal"))
+    future = trend.withColumn("t", F.explode(F.sequence(F.lit(end + 1), F.lit(end + horizon))))
     fc = future.join(season, (future["SalesRegion"] == season["SalesRegion"]) & ((future["t"] % 12) == season["moy"]), "left")
     value = F.col("intercept") + F.col("slope") * F.col("t") + F.coalesce(F.col("seasonal"), F.lit(0.0))
     return fc.select(

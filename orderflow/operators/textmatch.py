@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 def strip_values_by_join(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
     """Delete every occurrence of the ``value`` strings from ``column``, leftmost-longest, literal."""
     vocab = values.select("value").where(F.length("value") > 0).distinct()
-    lengths = vocab.select(F.length("value").alias("L")).distinct()
+    # The distinct value lengths, one small array (bounded by the longest value), attached to
+    # every text through a one-row broadcast on a constant key.
+    lengths = vocab.agg(F.sort_array(F.collect_set(F.length("value"))).alias("_lengths")).withColumn("_k", F.lit(1))
     texts = df.select(F.col(column).alias("_text")).where(F.col("_text").isNotNull()).distinct()
 
-    # Candidate spans: (text, start, length) for every vocabulary length.
+    # Candidate spans: (text, start, length) for every vocabulary length that fits.
     spans = (
-        texts.join(F.broadcast(lengths), F.length("_text") >= F.col("L"))
+        texts.withColumn("_k", F.lit(1))
+        .join(F.broadcast(lengths), "_k")
+        .withColumn("L", F.explode(F.filter("_lengths", lambda n: n <= F.length("_text"))))
         .withColumn("p", F.explode(F.sequence(F.lit(1), F.length("_text") - F.col("L") + 1)))
         .withColumn("value", F.substring(F.col("_text"), F.col("p"), F.col("L")))
     )
