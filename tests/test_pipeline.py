@@ -116,3 +116,24 @@ def test_cleansed_layer_job_matches_statement(spark, small_dir):
     from tests.compare import assert_same
 
     assert_same(jobs.cleansed_layer(spark, small_dir), small_dir, layered("SELECT * FROM cleansed"), drop=("id",))
+
+
+def test_cli_fails_with_status_one_and_writes_nothing_later(spark, tmp_out):
+    from orderflow.plans import cli
+
+    missing = os.path.join(tmp_out, "no-such-input")
+    out = os.path.join(tmp_out, "layers")
+    assert cli.main(["pipeline", "--input", missing, "--output", out]) == 1
+    assert not os.path.exists(os.path.join(out, "clean_layer_retail"))
+
+
+def test_cli_runs_pipeline(spark, tmp_out):
+    from orderflow.plans import cli
+
+    src = os.path.join(tmp_out, "input")
+    write_csv(fixture.frame(spark), src)
+    db = f"cli_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_out}/catalog'")
+    out = os.path.join(tmp_out, "layers")
+    assert cli.main(["pipeline", "--input", src, "--output", out, "--database", db]) == 0
+    assert spark.table(f"{db}.category").count() == 4
