@@ -102,90 +102,112 @@ def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the highest net sales, with their gross sales."""
     return reports.top_products(curated_rows(spark, folder))
 
 
 def top_product_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten (product, category) pairs with the highest net sales, ranked over all pairs."""
     return reports.top_product_categories(curated_rows(spark, folder))
 
 
 def net_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, units, gross and net sales per product category."""
     return reports.net_sales_by_category(curated_rows(spark, folder))
 
 
 def top_subcategories(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten subcategories with the highest net sales."""
     return reports.top_subcategories(curated_rows(spark, folder))
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's ten products with the highest net sales."""
     return reports.top_products_per_category(curated_rows(spark, folder))
 
 
 def top_products_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sales region's five products with the highest net sales."""
     return reports.top_products_per_region(curated_rows(spark, folder))
 
 
 def net_sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, distinct orders, gross, discount and net sales per sales region."""
     return reports.net_sales_by_region(curated_rows(spark, folder))
 
 
 def sales_by_promotion(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, discounted lines, gross, discount and net sales per promotion."""
     return reports.sales_by_promotion(curated_rows(spark, folder))
 
 
 def discount_flag_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Discounted against undiscounted lines: counts, gross, discount and net sales."""
     return reports.discount_flag_summary(curated_rows(spark, folder))
 
 
 def monthly_net_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, distinct orders, gross and net sales per calendar month of the order date."""
     return reports.monthly_net_sales(curated_rows(spark, folder))
 
 
 def net_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Net and gross sales by region, category and product with subtotals and a grand total."""
     return reports.net_sales_rollup(curated_rows(spark, folder))
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, units, gross and net sales per order number."""
     return reports.order_totals(curated_rows(spark, folder))
 
 
 def largest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten orders with the highest gross sales."""
     return reports.largest_orders(reports.order_totals(curated_rows(spark, folder)))
 
 
 def distinct_products_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct products and orders per sales region."""
     return reports.distinct_products_by_region(curated_rows(spark, folder))
 
 
 def product_first_last_order(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last order date, lines and distinct orders per product."""
     return reports.product_first_last_order(curated_rows(spark, folder))
 
 
 def running_net_sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily net sales per region with a running total over the dates."""
     return reports.running_net_sales_by_region(curated_rows(spark, folder))
 
 
 def pareto_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest set of top products earning at least 80% of all net sales."""
     return reports.pareto_products(curated_rows(spark, folder))
 
 
 def color_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Each colour's share of its category's cleansed lines."""
     return reports.color_share_by_category(cleansed_rows(spark, folder))
 
 
 def product_category_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products filed under more than one category (the cause of split report rows)."""
     return reports.product_category_conflicts(cleansed_rows(spark, folder))
 
 
 def ship_delay_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-to-ship days and late or early shipments per sales region."""
     return reports.ship_delay_by_region(raw_rows(spark, folder))
 
 
 def stale_sales_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines whose stated sales amount differs from quantity times unit price."""
     return reports.stale_sales_amounts(raw_rows(spark, folder))
 
 
 def deduplicate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct typed order line with its number of copies."""
     return reports.deduplicate_order_lines(raw_rows(spark, folder))
 
 
@@ -193,22 +215,27 @@ def deduplicate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleansed names split at the first hyphen into name and size."""
     return cleanse.split_size(cleansed_rows(spark, folder))
 
 
 def color_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleansed lines per colour value."""
     return cleanse.color_counts(cleansed_rows(spark, folder))
 
 
 def color_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct colour values of the cleansed lines."""
     return cleanse.color_vocabulary(cleansed_rows(spark, folder))
 
 
 def strip_colors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleansed names with every known colour word and hyphen-space pair deleted."""
     return cleanse.strip_colors(cleansed_rows(spark, folder))
 
 
 def dormant_name_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Size split, then colour stripping of the cleansed names (colour counts as side output)."""
     cleaned, _counts = cleanse.dormant_name_cleanup(cleansed_rows(spark, folder))
     return cleaned
 
@@ -223,36 +250,42 @@ def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def add_ordinal(spark: SparkSession, folder: str) -> DataFrame:
+    """The order-file rows numbered densely from zero in the amplifier's fixed order."""
     from orderflow.operators import amplify
 
     return amplify.add_ordinal(_text_lines(spark, folder))
 
 
 def shift_order_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Order numbers SO<n> rewritten as SO<n + 1000k> with each row's ordinal."""
     from orderflow.operators import amplify
 
     return amplify.shift_order_numbers(amplify.add_ordinal(_text_lines(spark, folder)))
 
 
 def rewrite_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The day in each date text replaced by the row's ordinal (literal mode)."""
     from orderflow.operators import amplify
 
     return amplify.rewrite_dates(amplify.add_ordinal(_text_lines(spark, folder)), "literal")
 
 
 def rewrite_dates_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each date moved forward by the ordinal modulo 365 days (shift mode)."""
     from orderflow.operators import amplify
 
     return amplify.rewrite_dates(amplify.add_ordinal(_text_lines(spark, folder)), "shift")
 
 
 def raise_unit_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit prices raised by 500 times the row's ordinal."""
     from orderflow.operators import amplify
 
     return amplify.raise_unit_price(amplify.add_ordinal(_text_lines(spark, folder)))
 
 
 def replicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order-file row emitted three times in one pass."""
     from orderflow.operators import amplify
 
     return amplify.replicate_rows(_text_lines(spark, folder))
@@ -282,6 +315,7 @@ def amplify_distinct_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def amplify_to_target_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated threefold amplification until the requested row count; each pass stored."""
     from orderflow.operators import amplify
 
     out, _passes = amplify.amplify_to_target_rows(_text_lines(spark, folder))
@@ -314,36 +348,42 @@ def quarantine_bad_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_lines_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines occurring more than once, with copies and distinct files."""
     from orderflow.operators import quality
 
     return quality.duplicate_lines_report(order_lines(spark, folder))
 
 
 def product_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Product spellings differing only in case or white space."""
     from orderflow.operators import quality
 
     return quality.product_name_variants(order_lines(spark, folder))
 
 
 def order_number_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Order numbers written in several ways (padding, case, spaces)."""
     from orderflow.operators import quality
 
     return quality.order_number_collisions(order_lines(spark, folder))
 
 
 def invalid_dates_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, date fields present but unreadable."""
     from orderflow.operators import quality
 
     return quality.invalid_dates_by_file(order_lines(spark, folder))
 
 
 def late_arriving_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, lines whose order month is two or more months before arrival."""
     from orderflow.operators import quality
 
     return quality.late_arriving_rows(order_lines(spark, folder))
 
 
 def quantity_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per kind of quantity problem."""
     from orderflow.operators import quality
 
     return quality.quantity_anomalies(order_lines(spark, folder))
@@ -353,24 +393,28 @@ def quantity_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_products_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct products and orders per region (HLL sketches)."""
     from orderflow.operators import approx
 
     return approx.approx_distinct_products_by_region(curated_rows(spark, folder))
 
 
 def approx_distinct_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact lines and estimated distinct orders per order month."""
     from orderflow.operators import approx
 
     return approx.approx_distinct_orders_by_month(curated_rows(spark, folder))
 
 
 def approx_unit_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile unit price per category."""
     from orderflow.operators import approx
 
     return approx.approx_unit_price_quantiles(cleansed_rows(spark, folder))
 
 
 def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products holding at least 1% of all lines, with their line counts."""
     from orderflow.operators import approx
 
     return approx.approx_heavy_hitter_products(order_lines(spark, folder))
@@ -399,6 +443,7 @@ def parse_order_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_line_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exported file: lines, header width, data, blank, malformed and repeated lines."""
     from orderflow.operators import files
 
     return files.file_line_stats(order_file_lines(spark, folder))
@@ -415,6 +460,7 @@ def decode_order_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_message_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages more than an hour behind earlier messages of their partition."""
     from orderflow.operators import messages
 
     return messages.late_message_report(order_messages(spark, folder))
@@ -472,18 +518,21 @@ def warehouse_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Products grouped into segments of similar sales profile (k-means)."""
     from orderflow.models.segments import product_segments as segments
 
     return segments(curated_rows(spark, folder))
 
 
 def monthly_net_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next three months' net sales per region from the recent trend."""
     from orderflow.models.forecast import monthly_net_sales_forecast as forecast
 
     return forecast(curated_rows(spark, folder))
 
 
 def missing_quantity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted quantities for lines whose quantity is missing, from a trained model."""
     from orderflow.models.quantity import missing_quantity_model as model
 
     return model(stage(raw_rows(spark, folder), "raw_rows"))

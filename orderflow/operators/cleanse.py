@@ -87,10 +87,14 @@ def repair(df: DataFrame, dedup_ignore: Iterable[str] = (), dedup: bool = True)
     default deduplication (which compares the id) would remove nothing anyway.
     """
     deduped = deduplicate(df, dedup_ignore) if dedup else df
-    return (
-        deduped.transform(normalize_product_name)
-        .transform(default_quantity)
-        .transform(recompute_sales)
+    # normalize_product_name, default_quantity and recompute_sales in one projection.
+    quantity = F.coalesce(F.col("OrderQuantity"), F.lit(1).cast(T.IntegerType()))
+    return deduped.withColumns(
+        {
+            "ProductName": F.translate("ProductName", ",", "-"),
+            "OrderQuantity": quantity,
+            "SalesAmount": quantity * F.col("UnitPrice"),
+        }
     )
 
 

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.schema import FLAG_COLUMN, NET_COLUMN, STORED_NAMES
 
 
+def discount_flag(null_as: str = "YES") -> Column:
+    """NO when DiscountAmount equals zero, otherwise YES; a NULL discount gets ``null_as``."""
+    d = F.col("DiscountAmount")
+    return F.when(d.isNull(), F.lit(null_as)).when(d == 0, F.lit("NO")).otherwise(F.lit("YES"))
+
+
+def net_sales() -> Column:
+    """SalesAmount - TaxAmount - Freight - DiscountAmount, exact decimal; NULL when any is NULL."""
+    return F.col("SalesAmount") - F.col("TaxAmount") - F.col("Freight") - F.col("DiscountAmount")
+
+
 def flag_discount(df: DataFrame, null_as: str = "YES") -> DataFrame:
     """Add the discount flag: NO when DiscountAmount equals zero, otherwise YES.
 
     A negative discount is YES; a NULL discount gets ``null_as``.
     """
-    d = F.col("DiscountAmount")
-    flag = F.when(d.isNull(), F.lit(null_as)).when(d == 0, F.lit("NO")).otherwise(F.lit("YES"))
-    return df.withColumn(FLAG_COLUMN, flag)
+    return df.withColumn(FLAG_COLUMN, discount_flag(null_as))
 
 
 def add_net_sales(df: DataFrame) -> DataFrame:
@@ -23,13 +32,12 @@ def add_net_sales(df: DataFrame) -> DataFrame:
 
     One NULL among the four makes the result NULL; negative results stay.
     """
-    net = F.col("SalesAmount") - F.col("TaxAmount") - F.col("Freight") - F.col("DiscountAmount")
-    return df.withColumn(NET_COLUMN, net)
+    return df.withColumn(NET_COLUMN, net_sales())
 
 
-def curated_layer(cleansed: DataFrame) -> DataFrame:
-    """Build the curated layer: every cleansed column, then the flag and net sales."""
-    return cleansed.transform(flag_discount).transform(add_net_sales)
+def curated_layer(cleansed: DataFrame, null_as: str = "YES") -> DataFrame:
+    """Build the curated layer: every cleansed column, then the flag and net sales (one projection)."""
+    return cleansed.withColumns({FLAG_COLUMN: discount_flag(null_as), NET_COLUMN: net_sales()})
 
 
 def to_stored_names(df: DataFrame) -> DataFrame:

@@ -68,8 +68,17 @@ def conform_types(df: DataFrame) -> DataFrame:
 
 
 def raw_layer(order_lines: DataFrame) -> DataFrame:
-    """Build the raw layer from order-line text rows: id, then the 17 typed columns."""
-    return order_lines.transform(add_row_id).transform(project_order_lines).transform(conform_types)
+    """Build the raw layer from order-line text rows: id, then the 17 typed columns.
+
+    The same as :func:`add_row_id`, :func:`project_order_lines` and
+    :func:`conform_types` in turn, written as one projection.
+    """
+    missing = [c for c in ORDER_COLUMNS if c not in order_lines.columns]
+    if missing:
+        raise ValueError(f"input lacks order-line columns: {missing}")
+    return order_lines.select(
+        F.monotonically_increasing_id().alias(ROW_ID), *[typed_column(c).alias(c) for c in ORDER_COLUMNS]
+    )
 
 
 # The raw layer stated in DuckDB SQL over the ``order_lines`` view, without the
