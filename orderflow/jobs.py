@@ -421,10 +421,10 @@ def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A reproducible 1% sample of the stored raw layer."""
+    """A reproducible 1% sample of the raw layer, drawn from a stored copy so ids stay fixed."""
     from orderflow.operators import approx
 
-    return approx.sample_rows(raw_layer(spark, folder), 0.01, seed=42)
+    return approx.sample_rows(stage(raw_rows(spark, folder), "raw_rows"), 0.01, seed=42)
 
 
 # --------------------------------------------------------------------------- order files and messages
