@@ -191,6 +191,11 @@ def color_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.color_share_by_category(cleansed_rows(spark, folder))
 
 
+def net_sales_region_category_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per sales region with one column per product category and a row total."""
+    return reports.net_sales_pivot(curated_rows(spark, folder))
+
+
 def product_category_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Products filed under more than one category (the cause of split report rows)."""
     return reports.product_category_conflicts(cleansed_rows(spark, folder))

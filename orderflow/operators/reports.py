@@ -210,6 +210,52 @@ def color_share_by_category(cleansed: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("lines") / F.sum("lines").over(w))
 
 
+def net_sales_pivot(
+    curated: DataFrame,
+    row: str = "SalesRegion",
+    column: str = "Category",
+    values: list[str] | None = None,
+    max_values: int = 1000,
+) -> DataFrame:
+    """Net sales per ``row`` value with one column per ``column`` value and a ``total``.
+
+    Each cell is the net sales of the lines with that pair of values (NULL
+    where there are none, or none with a known net); ``total`` covers every
+    line of the row, including lines whose ``column`` is NULL, which get no
+    column of their own.  Column names ignore case in Spark SQL, so a value
+    that equals an earlier name up to case (``ACCESSORIES``, ``Accessories``)
+    is named with a suffix ``_1``, ``_2``, ...  The column values are the sorted distinct values,
+    found by a small aggregate whose result is checked against
+    ``max_values`` before it reaches the driver; pass ``values`` to fix the
+    columns instead.  The cells are conditional sums in one aggregation, so
+    every task combines its lines per row value before the shuffle.
+    """
+    if values is None:
+        found = (
+            curated.where(F.col(column).isNotNull()).select(column).distinct().limit(max_values + 1).collect()
+        )
+        if len(found) > max_values:
+            raise ValueError(f"{column} has more than {max_values} distinct values; pass values explicitly")
+        values = sorted(r[0] for r in found)
+    names = _distinct_names([str(v) for v in values], taken=[row, "total"])
+    cells = [F.sum(F.when(F.col(column) == F.lit(v), F.col(NET_COLUMN))).alias(n) for v, n in zip(values, names)]
+    return curated.groupBy(row).agg(*cells, F.sum(NET_COLUMN).alias("total"))
+
+
+def _distinct_names(names: list[str], taken: list[str]) -> list[str]:
+    """Column names unique without regard to case: a name clashing with an earlier one gets ``_1``, ``_2``, ..."""
+    used = {t.lower() for t in taken}
+    out = []
+    for name in names:
+        candidate, k = name, 0
+        while candidate.lower() in used:
+            k += 1
+            candidate = f"{name}_{k}"
+        used.add(candidate.lower())
+        out.append(candidate)
+    return out
+
+
 def product_category_conflicts(cleansed: DataFrame) -> DataFrame:
     """Products filed under two or more categories (NA ignored), with the sorted categories."""
     pairs = (
@@ -357,6 +403,13 @@ COLOR_SHARE_BY_CATEGORY_SQL = """
 SELECT Category, Color, lines, lines::DOUBLE / sum(lines) OVER (PARTITION BY Category) AS share
 FROM (SELECT Category, Color, count(*) AS lines FROM cleansed GROUP BY Category, Color)"""
 
+NET_SALES_PIVOT_SQL = """
+SELECT p.*, t.total
+FROM (PIVOT (SELECT SalesRegion, Category, salesamt_pstded FROM curated WHERE Category IS NOT NULL)
+      ON Category USING sum(salesamt_pstded) GROUP BY SalesRegion) p
+JOIN (SELECT SalesRegion, sum(salesamt_pstded) AS total FROM curated GROUP BY SalesRegion) t
+  ON p.SalesRegion IS NOT DISTINCT FROM t.SalesRegion"""
+
 PRODUCT_CATEGORY_CONFLICTS_SQL = """
 SELECT ProductName, list_sort(list(DISTINCT Category)) AS categories, count(*) AS lines
 FROM cleansed WHERE Category <> 'NA' GROUP BY ProductName HAVING count(DISTINCT Category) >= 2"""

@@ -45,6 +45,7 @@ EXPECTED_SQL: dict[str, str] = {
     "pareto_products": layered(reports.PARETO_PRODUCTS_SQL),
     "color_share_by_category": layered(reports.COLOR_SHARE_BY_CATEGORY_SQL),
     "product_category_conflicts": layered(reports.PRODUCT_CATEGORY_CONFLICTS_SQL),
+    "net_sales_region_category_pivot": layered(reports.NET_SALES_PIVOT_SQL),
     "ship_delay_by_region": layered(reports.SHIP_DELAY_BY_REGION_SQL),
     "stale_sales_amounts": layered(reports.STALE_SALES_AMOUNTS_SQL),
     "deduplicate_order_lines": layered(reports.DEDUPLICATE_ORDER_LINES_SQL),
