@@ -301,7 +301,9 @@ def amplify_order_file(spark: SparkSession, folder: str) -> DataFrame:
     from orderflow.operators import amplify
     from orderflow.sinks import write_csv
 
-    out = stage(amplify.amplify(_text_lines(spark, folder)), "amplified")
+    # The ordinals are stored inside ``amplify``; what follows is a narrow rewrite,
+    # so the CSV is written straight from it and the result re-derives it.
+    out = amplify.amplify(_text_lines(spark, folder))
     write_csv(out, scratch_path(spark, "amplify_order_file"))
     return out
 
@@ -331,7 +333,7 @@ def top_products_amplified(spark: SparkSession, folder: str) -> DataFrame:
     """The three layers and the top-products report over the threefold amplified order file."""
     from orderflow.operators import amplify
 
-    amplified = amplify.as_text(stage(amplify.amplify(_text_lines(spark, folder)), "amplified"))
+    amplified = amplify.as_text(amplify.amplify(_text_lines(spark, folder)))
     return reports.top_products(curate.curated_layer(cleanse.cleansed_layer(raw.raw_layer(amplified))))
 
 
