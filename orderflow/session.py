@@ -54,23 +54,15 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Bytes of input a range partition should hold when a job sizes its own shuffle.
-PARTITION_BYTES = 128 * 1024 * 1024
-
-
-def target_partitions(df: DataFrame, bytes_per_partition: int = PARTITION_BYTES) -> int:
+def target_partitions(df: DataFrame, scan_splits: bool = False) -> int:
     """Number of partitions for a user-sized shuffle (range partitioning) of ``df``.
 
-    At least ``spark.sql.shuffle.partitions``; more when Catalyst's size
-    estimate of the frame says partitions would exceed ``bytes_per_partition``.
-    Unknown estimates (Spark reports them as enormous) fall back to the setting.
+    ``spark.sql.shuffle.partitions``, which a cluster sizes for its data;
+    adaptive execution merges neighbouring ranges that come out small.  With
+    ``scan_splits``, at least as many as the frame's input splits, which
+    ``spark.sql.files.maxPartitionBytes`` makes grow with the files read.
+    Use it only on frames that read files without a shuffle: to count the
+    partitions of a frame with a shuffle, Spark would run that shuffle first.
     """
-    spark = df.sparkSession
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return base
-    if size <= 0 or size >= 1 << 60:
-        return base
-    return max(base, -(-size // bytes_per_partition))
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(base, df.rdd.getNumPartitions()) if scan_splits else base

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from orderflow import jobs
@@ -39,6 +42,7 @@ REPORTS = [
     "approx_heavy_hitter_products",
     "file_line_stats",
     "late_message_report",
+    "net_sales_region_category_pivot",
 ]
 
 
@@ -46,8 +50,10 @@ GLOBAL_TOTALS = {"approx_heavy_hitter_products"}
 
 
 def plan(df) -> str:
-    jvm = df.sparkSession._jvm
-    return jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", REPORTS)
