@@ -151,6 +151,11 @@ def monthly_net_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_net_sales(curated_rows(spark, folder))
 
 
+def net_sales_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly net sales per region beside the same month of the previous year."""
+    return reports.net_sales_year_over_year(curated_rows(spark, folder))
+
+
 def net_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Net and gross sales by region, category and product with subtotals and a grand total."""
     return reports.net_sales_rollup(curated_rows(spark, folder))

@@ -121,6 +121,27 @@ def monthly_net_sales(curated: DataFrame) -> DataFrame:
     return keyed.groupBy("year", "month").agg(_lines(), _orders(), _gross(), _net())
 
 
+def net_sales_year_over_year(curated: DataFrame) -> DataFrame:
+    """Net sales per (SalesRegion, year, month) of Orderdate beside the same month one year earlier.
+
+    ``prior_net`` is NULL when the region has no lines in that month of the
+    previous year; ``change_ratio`` is NULL when ``prior_net`` is NULL or 0.
+    Lines without an Orderdate are left out.  The comparison is a window over
+    the monthly aggregate partitioned by (region, month of year), so each
+    window partition holds one row per year.
+    """
+    monthly = (
+        curated.where(F.col("Orderdate").isNotNull())
+        .groupBy("SalesRegion", F.year("Orderdate").alias("year"), F.month("Orderdate").alias("month"))
+        .agg(_lines(), _net())
+    )
+    w = Window.partitionBy("SalesRegion", "month").orderBy("year")
+    prior = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("net").over(w))
+    out = monthly.withColumn("prior_net", prior).withColumn("change", F.col("net") - F.col("prior_net"))
+    ratio = F.when(F.col("prior_net") != 0, F.col("change").cast("double") / F.col("prior_net").cast("double"))
+    return out.select("SalesRegion", "year", "month", "lines", "net", "prior_net", "change", ratio.alias("change_ratio"))
+
+
 def net_sales_rollup(curated: DataFrame) -> DataFrame:
     """Lines, gross and net sales by region > category > product, with subtotals and a grand total.
 
@@ -410,6 +431,16 @@ FROM (PIVOT (SELECT SalesRegion, Category, salesamt_pstded FROM curated WHERE Ca
 JOIN (SELECT SalesRegion, sum(salesamt_pstded) AS total FROM curated GROUP BY SalesRegion) t
   ON p.SalesRegion IS NOT DISTINCT FROM t.SalesRegion"""
 
+NET_SALES_YEAR_OVER_YEAR_SQL = """
+SELECT m.SalesRegion, m.year, m.month, m.lines, m.net, p.net AS prior_net, m.net - p.net AS change,
+       CASE WHEN p.net <> 0 THEN (m.net - p.net)::DOUBLE / p.net::DOUBLE END AS change_ratio
+FROM (SELECT SalesRegion, year(Orderdate) AS year, month(Orderdate) AS month,
+             count(*) AS lines, sum(salesamt_pstded) AS net
+      FROM curated WHERE Orderdate IS NOT NULL GROUP BY ALL) AS m
+LEFT JOIN (SELECT SalesRegion, year(Orderdate) AS year, month(Orderdate) AS month, sum(salesamt_pstded) AS net
+           FROM curated WHERE Orderdate IS NOT NULL GROUP BY ALL) AS p
+  ON p.SalesRegion IS NOT DISTINCT FROM m.SalesRegion AND p.month = m.month AND p.year = m.year - 1"""
+
 PRODUCT_CATEGORY_CONFLICTS_SQL = """
 SELECT ProductName, list_sort(list(DISTINCT Category)) AS categories, count(*) AS lines
 FROM cleansed WHERE Category <> 'NA' GROUP BY ProductName HAVING count(DISTINCT Category) >= 2"""

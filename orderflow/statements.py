@@ -37,6 +37,7 @@ EXPECTED_SQL: dict[str, str] = {
     "discount_flag_summary": layered(reports.DISCOUNT_FLAG_SUMMARY_SQL),
     "monthly_net_sales": layered(reports.MONTHLY_NET_SALES_SQL),
     "net_sales_rollup": layered(reports.NET_SALES_ROLLUP_SQL),
+    "net_sales_year_over_year": layered(reports.NET_SALES_YEAR_OVER_YEAR_SQL),
     "order_totals": layered(reports.ORDER_TOTALS_SQL),
     "largest_orders": layered(reports.LARGEST_ORDERS_SQL),
     "distinct_products_by_region": layered(reports.DISTINCT_PRODUCTS_BY_REGION_SQL),

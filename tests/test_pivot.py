@@ -1,4 +1,4 @@
-"""The region-by-category net sales pivot against a plain-Python sum over hand-built lines."""
+"""Region reports over hand-built lines: the category pivot and the year-over-year comparison."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
 
 from orderflow.operators import reports
 from orderflow.schema import NET_COLUMN
@@ -75,3 +75,37 @@ def test_pivot_refuses_too_many_values(spark):
 
 def test_distinct_names_ignore_case():
     assert reports._distinct_names(["a", "A", "a_1", "B"], taken=["b"]) == ["a", "A_1", "a_1_1", "B_1"]
+
+
+def test_year_over_year_skips_gaps_and_keeps_null_region(spark):
+    import datetime as dt
+
+    schema = StructType(
+        [
+            StructField("SalesRegion", StringType()),
+            StructField("Orderdate", DateType()),
+            StructField(NET_COLUMN, DecimalType(32, 6)),
+        ]
+    )
+    rows = [
+        ("East", dt.date(2011, 3, 5), Decimal("10")),
+        ("East", dt.date(2012, 3, 9), Decimal("15")),
+        ("East", dt.date(2012, 3, 20), Decimal("5")),
+        ("East", dt.date(2014, 3, 1), Decimal("8")),  # 2013 missing: no prior
+        ("East", dt.date(2012, 4, 1), Decimal("0")),
+        ("East", dt.date(2013, 4, 1), Decimal("3")),  # prior is 0: no ratio
+        (None, dt.date(2011, 3, 1), Decimal("2")),
+        (None, dt.date(2012, 3, 1), Decimal("1")),
+        ("East", None, Decimal("99")),  # no order date: left out
+    ]
+    out = reports.net_sales_year_over_year(spark.createDataFrame(rows, schema))
+    got = {(r.SalesRegion, r.year, r.month): (r.lines, r.net, r.prior_net, r.change, r.change_ratio) for r in out.collect()}
+    assert got == {
+        ("East", 2011, 3): (1, Decimal("10"), None, None, None),
+        ("East", 2012, 3): (2, Decimal("20"), Decimal("10"), Decimal("10"), 1.0),
+        ("East", 2014, 3): (1, Decimal("8"), None, None, None),
+        ("East", 2012, 4): (1, Decimal("0"), None, None, None),
+        ("East", 2013, 4): (1, Decimal("3"), Decimal("0"), Decimal("3"), None),
+        (None, 2011, 3): (1, Decimal("2"), None, None, None),
+        (None, 2012, 3): (1, Decimal("1"), Decimal("2"), Decimal("-1"), -0.5),
+    }

@@ -43,6 +43,7 @@ REPORTS = [
     "file_line_stats",
     "late_message_report",
     "net_sales_region_category_pivot",
+    "net_sales_year_over_year",
 ]
 
 
