@@ -1,6 +1,6 @@
 """Command line for the order-line pipeline.
 
-    spark-submit -m orderflow.plans.cli pipeline --input s3a://bucket/orders/ --output s3a://bucket/layers/
+    spark-submit --py-files orderflow.zip orderflow/plans/cli.py pipeline --input /data/orders/ --output /data/layers/
     python -m orderflow.plans.cli pipeline --input orders.csv --output /data/layers --format csv
 
 Runs raw, cleansed and curated layers in order with all of their outputs and
