@@ -258,6 +258,7 @@ def net_sales_pivot(
         if len(found) > max_values:
             raise ValueError(f"{column} has more than {max_values} distinct values; pass values explicitly")
         values = sorted(r[0] for r in found)
+    values = list(dict.fromkeys(values))  # a value given twice makes one column
     names = _distinct_names([str(v) for v in values], taken=[row, "total"])
     cells = [F.sum(F.when(F.col(column) == F.lit(v), F.col(NET_COLUMN))).alias(n) for v, n in zip(values, names)]
     return curated.groupBy(row).agg(*cells, F.sum(NET_COLUMN).alias("total"))

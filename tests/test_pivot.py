@@ -61,7 +61,7 @@ def test_pivot_matches_python(spark):
 
 def test_pivot_with_given_values(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    out = reports.net_sales_pivot(df, values=["Clothing", "Helmets"])
+    out = reports.net_sales_pivot(df, values=["Clothing", "Helmets", "Clothing"])
     assert out.columns == ["SalesRegion", "Clothing", "Helmets", "total"]
     west = out.where("SalesRegion = 'West'").first()
     assert west["Clothing"] == Decimal("-3") and west["Helmets"] is None and west["total"] == Decimal("4")
