@@ -106,6 +106,17 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
+    """The documents that score ``threshold`` or more, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([shared.value.score(text) >= threshold for (text,) in columns(batch, "text")], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the probability of good quality, the decision, and whether it was held out from training."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
