@@ -7,6 +7,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import duckdb
 import numpy as np
@@ -27,7 +28,7 @@ _WHITE = "\t-\r \x85\xa0  -     　"
 _STRETCH = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
 #: Bytes of text encoded at once, words in one recursive query, and stretches remembered between batches.
-_SLICE, _WORDS, _REMEMBERED = 2_000_000, 20_000, 600_000
+_SLICE, _WORDS, _REMEMBERED = 2_000_000, 50_000, 800_000
 
 #: The recursion keeps every step of a word, so longer ones (in bytes) are merged one at a time.
 _LONG = 500
@@ -90,9 +91,9 @@ class Codec:
         self.db.unregister("source")
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids: list[np.ndarray] = []
-        self.texts: list[bytes] = []
+        """Start with no words or stretches: of each, the ids as packed int32 numbers and the bytes they stand for."""
+        self.words: dict[str, tuple[bytes, bytes]] = {}
+        self.known: dict[str, tuple[bytes, bytes]] = {}
 
     def merge_long(self, word: bytes) -> list[int]:
         """The same merging for one long word, with a heap of its pairs."""
@@ -117,7 +118,7 @@ class Codec:
             offer(i)
         return [self.ranks[p] for p in parts if p]
 
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, by repeated merging until no pair of its tokens is in the merge table."""
         out = []
         for a in range(0, len(words), _WORDS):
@@ -126,28 +127,38 @@ class Codec:
             number = np.repeat(np.arange(len(part), dtype=np.int32), size)
             place = np.arange(len(number)) - np.repeat(np.cumsum(size) - size, size)
             self._table("letters", word=number, pos=place, tok=self.byte_ids[np.frombuffer(b"".join(part), dtype=np.uint8)])
-            out += self.db.sql(_ENCODE).to_arrow_table().column("ids").to_pylist()
+            ids = self.db.sql(_ENCODE).to_arrow_table().column("ids").combine_chunks()
+            packed = ids.values.to_numpy().astype(np.int32).tobytes()
+            ends = (4 * ids.offsets.to_numpy().astype(np.int64)).tolist()
+            out += [packed[i:j] for i, j in pairwise(ends)]
         return out
 
-    def decode(self, ids: list[list[int]]) -> list[bytes]:
-        """The bytes of each list of ids: an ordered aggregation over the vocabulary."""
-        self._table("encoded", word=np.arange(len(ids)), ids=pa.array(ids, pa.list_(pa.int32())))
+    def decode(self, ids: list[bytes]) -> list[bytes]:
+        """The bytes that each row of packed ids stands for: an ordered aggregation over the vocabulary."""
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        rows = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+        self._table("encoded", word=np.arange(len(ids)), ids=rows)
         found = self.db.sql(_DECODE).to_arrow_table()
-        texts = dict(zip(found.column("word").to_pylist(), found.column("text").to_pylist(), strict=True))
-        return [texts.get(i, b"") for i in range(len(ids))]
+        texts = [b""] * len(ids)
+        for i, text in zip(found.column("word").to_pylist(), found.column("text").to_pylist(), strict=True):
+            texts[i] = text
+        return texts
 
     def learn(self, stretches: set[str]) -> None:
-        """Encode and decode the stretches not met yet: their words once each, then the stretches from these."""
-        new = [s for s in stretches if s not in self.known]
-        pieces = [[p.encode() for p in self.split.findall(s)] for s in new]
-        unknown = {p for row in pieces for p in row if p not in self.ranks}
-        words = [p for p in unknown if len(p) <= _LONG]
-        known = dict(zip(words, self.encode_words(words), strict=True)) | {p: self.merge_long(p) for p in unknown if len(p) > _LONG}
-        ids = [[i for p in row for i in ([self.ranks[p]] if p in self.ranks else known[p])] for row in pieces]
-        self.known.update(zip(new, range(len(self.ids), len(self.ids) + len(new)), strict=True))
-        self.ids += [np.array(row, dtype=np.int32) for row in ids]
-        if new:
-            self.texts += self.decode(ids)
+        """Encode and decode the words not met yet, once each, and put the new stretches together from them."""
+        new = [(s, self.split.findall(s)) for s in stretches if s not in self.known]
+        unknown = {p for _, row in new for p in row if p not in self.words}
+        encoded = {p: p.encode() for p in unknown}
+        short = [p for p, word in encoded.items() if word not in self.ranks and len(word) <= _LONG]
+        ids = dict(zip(short, self.encode_words([encoded[p] for p in short]), strict=True))
+        for p in unknown - ids.keys():
+            word = encoded[p]
+            ids[p] = np.array([self.ranks[word]] if word in self.ranks else self.merge_long(word), dtype=np.int32).tobytes()
+        if ids:
+            self.words.update(zip(ids, zip(ids.values(), self.decode(list(ids.values())), strict=True), strict=True))
+        for s, row in new:
+            parts = [self.words[p] for p in row]
+            self.known[s] = parts[0] if len(parts) == 1 else (b"".join([i for i, _ in parts]), b"".join([t for _, t in parts]))
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bytes]]:
         """For each text its ids, and the bytes that these decode to."""
@@ -155,12 +166,9 @@ class Codec:
         if len(self.known) > _REMEMBERED:
             self.forget()
         self.learn(set().union(*stretches))
-        ids, decoded = [], []
-        for row in stretches:
-            at = list(map(self.known.__getitem__, row))
-            ids.append(np.concatenate(list(map(self.ids.__getitem__, at))) if at else np.zeros(0, dtype=np.int32))
-            decoded.append(b"".join(map(self.texts.__getitem__, at)))
-        return ids, decoded
+        found = [[self.known[s] for s in row] for row in stretches]
+        ids = [np.frombuffer(b"".join([i for i, _ in row]), dtype=np.int32) for row in found]
+        return ids, [b"".join([t for _, t in row]) for row in found]
 
 
 _codecs: dict[int, Codec] = {}
@@ -228,7 +236,7 @@ def decode_documents(encoded: DataFrame, rank_file: str | None = None) -> DataFr
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = codec(ranks).decode([row or [] for row in batch.column("ids").to_pylist()])
+            texts = codec(ranks).decode([np.array(row or [], dtype=np.int32).tobytes() for row in batch.column("ids").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([t.decode(errors="replace") for t in texts], pa.string())], names=["doc_id", "text"])
 
     return encoded.select(F.col("doc_id").cast("long").alias("doc_id"), "ids").mapInArrow(decode, "doc_id long, text string")
