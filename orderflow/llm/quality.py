@@ -78,7 +78,7 @@ def train(texts: list[tuple[bytes | None, int]], size: int = 8, epochs: int = 12
     return QualityModel(vectors @ (output[:, 1] - output[:, 0]), float(bias[1] - bias[0]))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 2000, holdout: int = 5) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1000, holdout: int = 5) -> QualityModel:
     """Learn from at most ``per_class`` documents of each label, none of them in fold 0 of ``holdout``."""
     usable = labels.where(F.col("quality").isin(0, 1) & (fold("doc_id", holdout) != 0))
     chosen = sample_by_class(usable, "quality", per_class)
