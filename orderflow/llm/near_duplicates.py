@@ -17,7 +17,10 @@ from orderflow.session import stage
 #: Independent trees, tokens on each path, and documents of a sorted tree compared with each one.
 TREES, DEPTH, NEIGHBOURS = 16, 4, 24
 
-_SEEDS = np.random.default_rng(99).integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Minwise tokens compared to estimate a similarity; the first ones are also those of the trees.
+PLACES = 128
+
+_SEEDS = np.random.default_rng(99).integers(1, 2**63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingles(text: bytes | None, width: int = 5) -> np.ndarray:
@@ -28,7 +31,7 @@ def shingles(text: bytes | None, width: int = 5) -> np.ndarray:
 
 def minwise(items: np.ndarray) -> np.ndarray:
     """For each seed, 16 bits of the item with the smallest hash."""
-    return np.array([mix((items * seed).min(keepdims=True))[0] for seed in _SEEDS]).astype(np.uint16)
+    return mix(np.array([(items * seed).min() for seed in _SEEDS])).astype(np.uint16)
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def _sets(docs: DataFrame) -> DataFrame:
                     rows.append((doc, 0, None, None, None))
                     continue
                 tokens = minwise(items)
-                paths = tokens.astype(">u2").view(">i8").astype(np.int64)
+                paths = tokens[: TREES * DEPTH].astype(">u2").view(">i8").astype(np.int64)
                 digest = mix(items).sum(keepdims=True).tobytes() + (items * items).sum(keepdims=True).tobytes()
                 rows.append((doc, len(items), digest, paths, tokens.astype(np.uint8).tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
@@ -68,7 +71,7 @@ def _candidates(classes: DataFrame, least: float) -> DataFrame:
                 batch.column("tree").to_numpy(),
                 batch.column("path").to_numpy() >> 48,
                 batch.column("doc_id").to_numpy(),
-                np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint8).reshape(-1, TREES * DEPTH),
+                np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint8).reshape(-1, PLACES),
             ]
             tree, token, doc, signature = now = [np.concatenate(x) for x in zip(last, now, strict=True)] if last else now
             last = [x[-NEIGHBOURS:] for x in now]
@@ -109,19 +112,21 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Confirmed links that connect whatever all confirmable pairs would connect.
 
-    In a large group of near copies most pairs are redundant.  So first each document's pair with its
-    smallest partner is confirmed; then, between components still apart, the likeliest pair of each
-    two; then every pair that still lies between two components.
+    In a large group of near copies most pairs are redundant.  So first one pair of each document is
+    confirmed, with its smallest partner that is almost surely alike, or else the likeliest one; then,
+    between components still apart, the likeliest pair of each two; then every pair that still lies
+    between two components.
     """
-    smallest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = stage(_confirmed(smallest, texts, percent), "links")
+    sure = F.when(F.col("alike") >= percent / 100 + 0.1, F.col("a"))
+    first = pairs.groupBy("b").agg(F.coalesce(F.min(sure), F.max_by("a", F.struct("alike", -F.col("a")))).alias("a"))
+    links = stage(_confirmed(first.select("a", "b"), texts, percent), "links")
     for every in (False, True):
         labels = connected_components(links)
-        apart = pairs
+        apart = pairs.select("a", "b", "alike")
         for end in ("a", "b"):
             own = labels.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
             apart = apart.join(own, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
-        apart = apart.where("of_a <> of_b")
+        apart = pairs = stage(apart.where("of_a <> of_b"), "pairs")
         if not every:
             two = [F.least("of_a", "of_b").alias("low"), F.greatest("of_a", "of_b").alias("high")]
             apart = apart.groupBy(*two).agg(F.max_by(F.struct("a", "b"), F.struct("alike", "a", "b")).alias("pair")).select("pair.a", "pair.b")
@@ -138,7 +143,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Documents with equal sets form one class, of which the smallest doc_id takes part in the join.
     Each tree finds a pair of similarity s with a probability of s or more in uncrowded nodes, so 16
-    trees miss one at 0.75 once in billions; signatures of 64 places drop one in about 100,000.  Every
+    trees miss one at 0.75 once in billions; signatures of 128 places drop one in about 10,000.  Every
     link is confirmed on the whole sets of both texts.
 
     Texts without words (NULL or empty) are linked with nothing, and so are rows without a doc_id,
@@ -149,7 +154,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = stage(_sets(texts), "sets")
     linked = sets.where("doc_id is not null and digest is not null")
     classes = linked.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min_by(F.struct("paths", "signature"), "doc_id").alias("of")).select("doc_id", "of.*")
-    pairs = stage(_candidates(classes, least=percent / 100 - 0.25), "pairs")
+    pairs = stage(_candidates(classes, least=percent / 100 - 0.14), "pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
     chosen = stage(texts.join(wanted, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")), "texts")
     components = connected_components(_links(pairs, chosen, percent))
