@@ -245,8 +245,9 @@ def strip_colors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dormant_name_cleanup(spark: SparkSession, folder: str) -> DataFrame:
-    """Size split, then colour stripping of the cleansed names (colour counts as side output)."""
-    cleaned, _counts = cleanse.dormant_name_cleanup(cleansed_rows(spark, folder))
+    """Size split, then colour stripping of the cleansed names (colour counts are stored as a side output)."""
+    cleaned, counts = cleanse.dormant_name_cleanup(cleansed_rows(spark, folder))
+    counts.write.mode("overwrite").parquet(scratch_path(spark, "color_counts"))
     return cleaned
 
 
@@ -479,10 +480,11 @@ def late_message_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream the Parquet table ``name`` of ``folder`` (its one file arrives as one micro-batch)."""
+    """Stream the Parquet table ``name`` of ``folder``, stored as one file or as a folder of files."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    # As a pattern, the path may name a single file, which a stream otherwise refuses.
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(f"{path[:-1]}[t]")
 
 
 def publish_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -490,8 +492,7 @@ def publish_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     The topic here is a JSON file sink under the scratch folder; with a broker
     the same call takes ``format="kafka"`` and the broker options.  Returns
-    the published messages (read back from the sink) with their line
-    coordinates.
+    the messages with the coordinates of their lines.
     """
     from orderflow.operators import messages
     from orderflow.sinks import publish_messages

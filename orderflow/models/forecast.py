@@ -63,7 +63,14 @@ def monthly_net_sales_forecast(
     end = history.agg(F.max("t")).first()[0]
     if end is None:
         end = 0
-    recent = history.where(F.col("t") > F.lit(end - window))
+    # Every region has all months of the window; one without sales is a zero, not a gap.
+    months = history.groupBy("SalesRegion").agg(F.min("t").alias("first")).select(
+        "SalesRegion",
+        F.explode(F.sequence(F.greatest(F.least("first", F.lit(end - 1)), F.lit(end - window + 1)), F.lit(end))).alias("t"),
+    )
+    sold = history.select(F.col("SalesRegion").alias("_region"), F.col("t").alias("_t"), "net")
+    same = F.col("SalesRegion").eqNullSafe(F.col("_region")) & (F.col("t") == F.col("_t"))
+    recent = months.join(sold, same, "left").select("SalesRegion", "t", F.coalesce("net", F.lit(0.0)).alias("net"))
     trend, _ = fit_trend_season(recent)
     if seasonal:
         _, season = fit_trend_season(history)

@@ -16,11 +16,6 @@ from orderflow.schema import ORDER_COLUMNS, ROW_ID, TEXT_COLUMNS
 
 NA_TOKEN = "NA"
 
-# Vocabulary size up to which colour stripping folds all values into one
-# regular expression evaluated on the JVM; beyond it a join-based exact
-# matcher is used instead.
-REGEX_VOCABULARY_LIMIT = 2000
-
 
 def deduplicate(df: DataFrame, ignore: Iterable[str] = (), unique_key: str | None = ROW_ID) -> DataFrame:
     """Keep one row of each group of rows equal in every column not in ``ignore``.
@@ -135,55 +130,17 @@ def color_vocabulary(df: DataFrame) -> DataFrame:
     return df.select("Color").where(F.col("Color").isNotNull()).distinct()
 
 
-_REGEX_SPECIALS = r"([\\^$.|?*+()\[\]{}])"
-
-
-def _strip_with_regex(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    # Escape each value, order longest first (so alternation deletes the longest
-    # value starting at a position), fold into one pattern row and attach it
-    # with a broadcast equi-join on a constant key.
-    escaped = vocabulary.select(
-        F.regexp_replace("Color", _REGEX_SPECIALS, r"\\$1").alias("v"), F.length("Color").alias("n")
-    )
-    pattern = escaped.agg(
-        F.array_join(
-            F.transform(
-                F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("neg"), F.col("v"))), asc=True),
-                lambda s: s["v"],
-            ),
-            "|",
-        ).alias("_pattern")
-    ).withColumn("_k", F.lit(1))
-    stripped = F.regexp_replace(F.col("ProductName"), F.col("_pattern"), F.lit(""))
-    out = (
-        df.withColumn("_k", F.lit(1))
-        .join(F.broadcast(pattern), "_k", "left")
-        .withColumn(
-            "ProductName",
-            F.when(F.col("_pattern").isNull() | (F.col("_pattern") == ""), F.col("ProductName")).otherwise(stripped),
-        )
-        .drop("_k", "_pattern")
-    )
-    return out.withColumn("ProductName", F.replace(F.col("ProductName"), F.lit("- "), F.lit("")))
-
-
 def strip_colors(df: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """Delete every vocabulary value from ProductName, then every '- ' pair.
 
     Values are plain, case-sensitive substrings; at each position the longest
     value is deleted and scanning resumes after it.  The vocabulary defaults
-    to :func:`color_vocabulary` of ``df``.  Its size is checked: small
-    vocabularies become one JVM regular expression shipped to every task in a
-    one-row broadcast; larger ones go through :func:`strip_values_by_join`.
+    to :func:`color_vocabulary` of ``df``.
     """
     from orderflow.operators.textmatch import strip_values_by_join
 
     vocab = color_vocabulary(df) if vocabulary is None else vocabulary
-    base = _without_id(df)
-    size = vocab.limit(REGEX_VOCABULARY_LIMIT + 1).count()
-    if size <= REGEX_VOCABULARY_LIMIT:
-        return _strip_with_regex(base, vocab)
-    stripped = strip_values_by_join(base, "ProductName", vocab.select(F.col("Color").alias("value")))
+    stripped = strip_values_by_join(_without_id(df), "ProductName", vocab.select(F.col("Color").alias("value")))
     return stripped.withColumn("ProductName", F.replace(F.col("ProductName"), F.lit("- "), F.lit("")))
 
 

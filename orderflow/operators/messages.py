@@ -37,6 +37,8 @@ def tag_messages(messages: DataFrame) -> DataFrame:
             "_arr": F.from_json(value, "array<string>"),
         }
     )
+    whole = F.coalesce(~F.exists("_arr", lambda x: x.isNull()), F.lit(True))
+    step = step.withColumn("_is_str_array", F.col("_is_str_array") & whole)
     step = step.withColumn("_n", F.when(F.col("_is_str_array"), F.size("_arr")))
     step = step.withColumn("_line", F.when(F.col("_n") == 1, F.element_at("_arr", 1)))
     step = step.withColumn("_one", csv_split(F.col("_line"), ","))

@@ -236,7 +236,6 @@ def net_sales_pivot(
     row: str = "SalesRegion",
     column: str = "Category",
     values: list[str] | None = None,
-    max_values: int = 1000,
 ) -> DataFrame:
     """Net sales per ``row`` value with one column per ``column`` value and a ``total``.
 
@@ -246,17 +245,11 @@ def net_sales_pivot(
     column of their own.  Column names ignore case in Spark SQL, so a value
     that equals an earlier name up to case (``ACCESSORIES``, ``Accessories``)
     is named with a suffix ``_1``, ``_2``, ...  The column values are the sorted distinct values,
-    found by a small aggregate whose result is checked against
-    ``max_values`` before it reaches the driver; pass ``values`` to fix the
-    columns instead.  The cells are conditional sums in one aggregation, so
+    found by a small aggregate; pass ``values`` to fix the columns instead.  The cells are conditional sums in one aggregation, so
     every task combines its lines per row value before the shuffle.
     """
     if values is None:
-        found = (
-            curated.where(F.col(column).isNotNull()).select(column).distinct().limit(max_values + 1).collect()
-        )
-        if len(found) > max_values:
-            raise ValueError(f"{column} has more than {max_values} distinct values; pass values explicitly")
+        found = curated.where(F.col(column).isNotNull()).select(column).distinct().collect()
         values = sorted(r[0] for r in found)
     values = list(dict.fromkeys(values))  # a value given twice makes one column
     names = _distinct_names([str(v) for v in values], taken=[row, "total"])

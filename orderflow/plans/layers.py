@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from orderflow.operators import cleanse, curate, raw, reports
 from orderflow.sinks import count_table, replace_table, write_csv
+from orderflow.sources import scan_csv
 
 
 @dataclass
@@ -132,5 +133,5 @@ def run_pipeline(order_lines: DataFrame, targets: LayerTargets, dedup_ignore=(),
 def read_order_lines(spark: SparkSession, path: str, format: str = "csv") -> DataFrame:
     """Read order-line input: CSV with a header (all text) or a columnar table of text columns."""
     if format == "csv":
-        return spark.read.option("header", "true").csv(path)
+        return scan_csv(spark, path)
     return spark.read.format(format).load(path)

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from orderflow.plans.layers import LayerTargets
 from orderflow.sinks import read_warehouse, write_warehouse
+from orderflow.sources import CSV_OPTIONS
 
 # Dataset folder attribute -> warehouse table it replaces.
 WAREHOUSE_TABLES = {
@@ -38,7 +39,7 @@ def read_stored_datasets(spark: SparkSession, targets: LayerTargets) -> dict[str
                 list(cleansed.fields)
                 + [T.StructField("DiscountAmount_Y/N", T.StringType()), T.StructField("salesamt-pstded", T.DecimalType(32, 6))]
             )
-        frames[table] = spark.read.schema(schema).option("header", "true").csv(path)
+        frames[table] = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
     return frames
 
 

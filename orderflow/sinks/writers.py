@@ -41,13 +41,16 @@ def count_table(spark: SparkSession, name: str) -> int:
     return spark.table(name).count()
 
 
+FILE_FORMATS = {"parquet", "orc", "csv", "json", "avro"}
+
+
 def _target_options(table: str, options: dict, fmt: str) -> dict:
     opts = {k: str(v) for k, v in options.items()}
-    if fmt == "jdbc":
-        opts["dbtable"] = table
-    else:
-        # File-based formats: ``path`` names the warehouse root, one folder per table.
+    if fmt in FILE_FORMATS:
+        # ``path`` names the warehouse root, one folder per table.
         opts["path"] = f"{opts.pop('path').rstrip('/')}/{table}"
+    else:
+        opts["dbtable"] = table
     return opts
 
 

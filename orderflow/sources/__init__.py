@@ -1,12 +1,12 @@
 """Scans: CSV exports, text lines, named datasets and the project's input tables."""
 
 from orderflow.sources.files import (
+    CSV_OPTIONS,
     read_table,
     scan_csv,
     scan_csv_inferred,
     scan_datasets,
     scan_lines,
-    spread,
 )
 
-__all__ = ["read_table", "scan_csv", "scan_csv_inferred", "scan_datasets", "scan_lines", "spread"]
+__all__ = ["CSV_OPTIONS", "read_table", "scan_csv", "scan_csv_inferred", "scan_datasets", "scan_lines"]

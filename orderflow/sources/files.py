@@ -12,46 +12,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 
-# Spread copies of narrow inputs made in this application, by (application, path, size, mtime).
-_SPREAD_COPIES: dict[tuple, str] = {}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A small input stored as one large row group scans in a single task, and
-    all row-wise work before the first shuffle (typing, tokenising, JSON
-    decoding, and filters that Catalyst pushes down to the scan) would run on
-    one core.  Such an input is rewritten once as one file per core under the
-    shared checkpoint folder and read from there; inputs that already scan in
-    enough splits pass through unchanged, so this never adds work at scale.
-    """
-    from orderflow.session import stage
-
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return stage(df.repartition(cores), "spread")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read the Parquet table ``name`` (a file or a folder) stored in ``folder``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored in ``folder``, spread over the cores when it scans narrowly."""
-    import os
-
-    path = f"{folder.rstrip('/')}/{name}.parquet"
-    local = path.replace("file:", "", 1)
-    stat = os.stat(local) if os.path.isfile(local) else None
-    key = (spark.sparkContext.applicationId, path, stat.st_size, stat.st_mtime) if stat else None
-    if key in _SPREAD_COPIES:
-        return spark.read.parquet(_SPREAD_COPIES[key])
-    df = spark.read.parquet(path)
-    if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
-        return df
-    copy = spread(df)
-    files = copy.inputFiles()
-    if key is not None and files:
-        _SPREAD_COPIES[key] = files[0].rsplit("/", 1)[0]
-    return copy
+#: How the CSV files of this library are written and read: a quote inside a value is doubled.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
 
 
 def scan_csv(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -59,8 +26,7 @@ def scan_csv(spark: SparkSession, path: str, **options) -> DataFrame:
 
     Quotes are ``"`` and a doubled ``""`` inside a quoted field stands for one.
     """
-    opts = {"header": "true", "inferSchema": "false", "quote": '"', "escape": '"'}
-    opts.update({k: str(v) for k, v in options.items()})
+    opts = {**CSV_OPTIONS, "inferSchema": "false", **{k: str(v) for k, v in options.items()}}
     return spark.read.options(**opts).csv(path)
 
 
@@ -70,7 +36,7 @@ def scan_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
     Inference costs an extra pass over the input (or over ``sampling_ratio``
     of it); prefer :func:`scan_csv` plus explicit typing for production loads.
     """
-    opts = {"header": "true", "inferSchema": "true", "samplingRatio": str(sampling_ratio), "quote": '"', "escape": '"'}
+    opts = {"header": "true", "inferSchema": "true", "samplingRatio": str(sampling_ratio), **CSV_OPTIONS}
     opts.update({k: str(v) for k, v in options.items()})
     return spark.read.options(**opts).csv(path)
 

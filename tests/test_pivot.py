@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import defaultdict
 from decimal import Decimal
 
-import pytest
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
 
 from orderflow.operators import reports
@@ -67,10 +66,9 @@ def test_pivot_with_given_values(spark):
     assert west["Clothing"] == Decimal("-3") and west["Helmets"] is None and west["total"] == Decimal("4")
 
 
-def test_pivot_refuses_too_many_values(spark):
-    df = spark.createDataFrame(ROWS, SCHEMA)
-    with pytest.raises(ValueError):
-        reports.net_sales_pivot(df, max_values=2)
+def test_pivot_takes_any_number_of_categories(spark):
+    rows = spark.range(1200).selectExpr("'West' AS SalesRegion", "concat('c', id) AS Category", "CAST(id AS DECIMAL(32,6)) AS salesamt_pstded")
+    assert len(reports.net_sales_pivot(rows).columns) == 1202
 
 
 def test_distinct_names_ignore_case():

@@ -12,6 +12,7 @@ import pytest
 from orderflow import jobs
 from orderflow.operators import messages, raw
 from orderflow.schema import ORDER_COLUMNS
+from orderflow.sinks import publish_messages
 from orderflow.streaming import ingest, live
 
 
@@ -149,3 +150,11 @@ def test_publish_order_lines_job(spark, small_dir):
     src = jobs.order_file_lines(spark, small_dir)
     assert out.count() == src.count()
     assert out.columns == ["file_name", "line_no", "value"]
+
+
+def test_a_table_stored_as_a_folder_is_published_whole(spark, small_dir, tmp_out):
+    lines = spark.read.parquet(f"{small_dir}/order_file_lines.parquet")
+    lines.repartition(3).write.parquet(f"{tmp_out}/order_file_lines.parquet")
+    stream = jobs.table_stream(spark, tmp_out, "order_file_lines")
+    publish_messages(stream, {"path": f"{tmp_out}/topic"}, format="json", checkpoint=f"{tmp_out}/checkpoint").awaitTermination()
+    assert spark.read.json(f"{tmp_out}/topic").count() == lines.count() > 0
