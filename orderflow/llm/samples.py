@@ -12,6 +12,13 @@ def fold(doc_id: Column | str, folds: int) -> Column:
 
 
 def sample_by_class(rows: DataFrame, label: str, per_class: int) -> DataFrame:
-    """At most ``per_class`` rows (doc_id, label) of each class, the same ones at any partitioning."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return rows.select("doc_id", label).withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_class).drop("nth")
+    """At most ``per_class`` rows (doc_id, label) of each class: those with the smallest hashes of doc_id.
+
+    Hashes that are surely too large for their class's size are left out before the ranking, so that
+    what is ranked doesn't grow with the table.
+    """
+    hashed = rows.select("doc_id", label, F.xxhash64("doc_id").bitwiseAND(2**53 - 1).alias("hash"))
+    sizes = rows.groupBy(label).agg(F.count("*").alias("size"))
+    low = hashed.join(sizes, label).where(F.col("hash") <= F.lit(4.0 * per_class * 2**53) / F.col("size"))
+    order = Window.partitionBy(label).orderBy("hash", "doc_id")
+    return low.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_class).select("doc_id", label)
