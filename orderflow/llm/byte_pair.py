@@ -24,7 +24,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Unicode white space.  White space and what follows it up to the next white space is split alone:
 #: no match of the pattern reaches across the end of such a stretch.
-_WHITE = "\t-\r \x85\xa0  -     　"
+_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _STRETCH = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
 #: Bytes of text encoded at once, words in one recursive query, and stretches remembered between batches.
