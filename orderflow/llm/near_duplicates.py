@@ -14,8 +14,14 @@ from orderflow.llm.hashing import mix, run_hashes, word_hashes
 from orderflow.llm.repeats import columns
 from orderflow.session import stage
 
-#: Independent trees, tokens on each path, and documents of a sorted tree compared with each one.
-TREES, DEPTH, NEIGHBOURS = 16, 4, 24
+#: Independent trees, and tokens on each path.
+TREES, DEPTH = 16, 4
+
+#: The first search takes so many trees, and compares each document with so many before it in a sorted tree.
+FIRST_TREES, NEIGHBOURS = 4, 24
+
+#: The second search takes all trees and looks so far back, but only at documents of other components.
+STRANGERS = 128
 
 #: Minwise tokens compared to estimate a similarity; the first ones are also those of the trees.
 PLACES = 128
@@ -56,13 +62,18 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, paths array<long>, signature binary")
 
 
-def _candidates(classes: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b), a < b, that meet in a node of any tree and whose signatures agree in ``least`` of all places.
+def _candidates(classes: DataFrame, least: float, sure: float | None = None) -> DataFrame:
+    """Pairs (a, b), a < b, of different components that meet in a node of any tree and look alike.
 
-    Sorting by path puts each tree's nodes side by side, children within their parents.  Comparing
-    each document with the ``NEIGHBOURS`` before it compares small nodes exhaustively, and in
-    crowded nodes those that go the longest way together.  A crowded node may lie over several tasks.
+    They do if their signatures agree in ``least`` of all places.  Sorting by path puts each tree's nodes
+    side by side, children within their parents.  Comparing each document with those before it compares
+    small nodes exhaustively, and in crowded nodes those that go the longest way together.  A crowded
+    node may lie over several tasks.
+
+    With ``sure``, each document keeps one partner a task and batch: the smallest that agrees in so many
+    places, or else the likeliest.
     """
+    reach = NEIGHBOURS if sure else STRANGERS
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -71,21 +82,35 @@ def _candidates(classes: DataFrame, least: float) -> DataFrame:
                 batch.column("tree").to_numpy(),
                 batch.column("path").to_numpy() >> 48,
                 batch.column("doc_id").to_numpy(),
+                batch.column("component").to_numpy(),
                 np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint8).reshape(-1, PLACES),
             ]
-            tree, token, doc, signature = now = [np.concatenate(x) for x in zip(last, now, strict=True)] if last else now
-            last = [x[-NEIGHBOURS:] for x in now]
-            found = []
-            for k in range(1, min(NEIGHBOURS + 1, len(doc))):
-                at = np.flatnonzero((tree[k:] == tree[:-k]) & (token[k:] == token[:-k]) & (doc[k:] != doc[:-k]))
-                alike = (signature[at + k] == signature[at]).mean(axis=1)
+            tree, token, doc, component, signature = now = [np.concatenate(x) for x in zip(last, now, strict=True)] if last else now
+            fresh = len(doc) - batch.num_rows
+            last = [x[-reach:] for x in now]
+            found = [np.zeros((3, 0))]
+            for k in range(1, min(reach + 1, len(doc))):
+                late = slice(max(k, fresh), None)
+                early = slice(late.start - k, len(doc) - k)
+                met = (tree[late] == tree[early]) & (token[late] == token[early])
+                if not met.any():
+                    break
+                at = np.flatnonzero(met & (component[late] != component[early])) + late.start
+                alike = (signature[at] == signature[at - k]).mean(axis=1)
                 at, alike = at[alike >= least], alike[alike >= least]
-                found.append((np.minimum(doc[at], doc[at + k]), np.maximum(doc[at], doc[at + k]), alike))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], names=["a", "b", "alike"])
+                found.append(np.array([at, at - k, alike]))
+            one, other, alike = np.concatenate(found, axis=1)
+            one, other = doc[one.astype(np.int64)], doc[other.astype(np.int64)]
+            low, high = np.minimum(one, other), np.maximum(one, other)
+            if sure:
+                order = np.lexsort((low, -np.where(alike >= sure, 1, alike), high))
+                order = order[np.diff(high[order], prepend=high[order][:1] - 1) != 0]
+                low, high, alike = low[order], high[order], alike[order]
+            yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high), pa.array(alike)], names=["a", "b", "alike"])
 
     partitions = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    nodes = classes.select(F.posexplode("paths").alias("tree", "path"), "doc_id", "signature")
+    paths = F.slice("paths", 1, FIRST_TREES) if sure else F.col("paths")
+    nodes = classes.select(F.posexplode(paths).alias("tree", "path"), "doc_id", "component", "signature")
     ordered = nodes.repartitionByRange(partitions, "tree", "path", "doc_id").sortWithinPartitions("tree", "path", "doc_id")
     return ordered.mapInArrow(compare, "a long, b long, alike double").groupBy("a", "b").agg(F.max("alike").alias("alike"))
 
@@ -109,24 +134,37 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
-def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _labelled(rows: DataFrame, links: DataFrame, **ends: str) -> DataFrame:
+    """``rows`` with the component of each named column's document, itself if it has no link."""
+    labels = connected_components(links)
+    for component, end in ends.items():
+        own = labels.select(F.col("node").alias(end), F.col("component").alias(component))
+        rows = rows.join(own, end, "left").withColumn(component, F.coalesce(component, end))
+    return rows
+
+
+def _texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """One text for each document in ``pairs``."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return stage(texts.join(ends, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")), "texts")
+
+
+def _links(classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Confirmed links that connect whatever all confirmable pairs would connect.
 
     In a large group of near copies most pairs are redundant.  So first one pair of each document is
-    confirmed, with its smallest partner that is almost surely alike, or else the likeliest one; then,
-    between components still apart, the likeliest pair of each two; then every pair that still lies
-    between two components.
+    confirmed, from a few trees.  Then all trees are searched for pairs between components still apart:
+    the likeliest pair of each two is confirmed, then every pair that still lies between two components.
     """
-    sure = F.when(F.col("alike") >= percent / 100 + 0.1, F.col("a"))
-    first = pairs.groupBy("b").agg(F.coalesce(F.min(sure), F.max_by("a", F.struct("alike", -F.col("a")))).alias("a"))
-    links = stage(_confirmed(first.select("a", "b"), texts, percent), "links")
+    least, sure = percent / 100 - 0.14, percent / 100 + 0.1
+    pairs = _candidates(classes.withColumn("component", F.col("doc_id")), least, sure)
+    certain = F.when(F.col("alike") >= sure, F.col("a"))
+    first = stage(pairs.groupBy("b").agg(F.coalesce(F.min(certain), F.max_by("a", F.struct("alike", -F.col("a")))).alias("a")), "pairs")
+    links = stage(_confirmed(first, _texts_of(first, texts), percent), "links")
+    pairs = stage(_candidates(_labelled(classes, links, component="doc_id"), least), "pairs")
+    texts = _texts_of(pairs, texts)
     for every in (False, True):
-        labels = connected_components(links)
-        apart = pairs.select("a", "b", "alike")
-        for end in ("a", "b"):
-            own = labels.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
-            apart = apart.join(own, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
-        apart = pairs = stage(apart.where("of_a <> of_b"), "pairs")
+        apart = pairs = stage(_labelled(pairs.select("a", "b", "alike"), links, of_a="a", of_b="b").where("of_a <> of_b"), "pairs")
         if not every:
             two = [F.least("of_a", "of_b").alias("low"), F.greatest("of_a", "of_b").alias("high")]
             apart = apart.groupBy(*two).agg(F.max_by(F.struct("a", "b"), F.struct("alike", "a", "b")).alias("pair")).select("pair.a", "pair.b")
@@ -143,8 +181,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Documents with equal sets form one class, of which the smallest doc_id takes part in the join.
     Each tree finds a pair of similarity s with a probability of s or more in uncrowded nodes, so 16
-    trees miss one at 0.75 once in billions; signatures of 128 places drop one in about 10,000.  Every
-    link is confirmed on the whole sets of both texts.
+    trees miss one at 0.75 once in billions; signatures of 128 places drop one in about 10,000.  In
+    a node of more than ``STRANGERS`` documents, those on diverging paths can miss each other in one
+    tree and meet in the next.  Every link is confirmed on the whole sets of both texts.
 
     Texts without words (NULL or empty) are linked with nothing, and so are rows without a doc_id,
     whose component_id stays NULL.  Rows that share a doc_id count as one document in links.  Other
@@ -154,10 +193,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = stage(_sets(texts), "sets")
     linked = sets.where("doc_id is not null and digest is not null")
     classes = linked.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min_by(F.struct("paths", "signature"), "doc_id").alias("of")).select("doc_id", "of.*")
-    pairs = stage(_candidates(classes, least=percent / 100 - 0.14), "pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    chosen = stage(texts.join(wanted, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")), "texts")
-    components = connected_components(_links(pairs, chosen, percent))
+    components = connected_components(_links(stage(classes, "classes"), texts, percent))
     firsts = linked.groupBy("digest").agg(F.min("doc_id").alias("node"))
     grouped = firsts.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     found = sets.select("doc_id", "n_shingles", "digest").join(grouped, "digest", "left")
