@@ -23,10 +23,13 @@ FIRST_TREES, NEIGHBOURS = 4, 24
 #: The second search takes all trees and looks so far back, but only at documents of other components.
 STRANGERS = 128
 
-#: Minwise tokens compared to estimate a similarity; the first ones are also those of the trees.
-PLACES = 128
+#: Minwise items compared, by one bit each, to estimate a similarity, and how far an estimate is trusted:
+#: four times its standard deviation at a similarity of 0.75.
+BITS, MARGIN = 1024, 0.083
 
-_SEEDS = np.random.default_rng(99).integers(1, 2**63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_RANDOM = np.random.default_rng(99)
+_SEEDS = _RANDOM.integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BIT_SEEDS = _RANDOM.integers(1, 2**31, (BITS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def shingles(text: bytes | None, width: int = 5) -> np.ndarray:
@@ -40,6 +43,14 @@ def minwise(items: np.ndarray) -> np.ndarray:
     return mix(np.array([(items * seed).min() for seed in _SEEDS])).astype(np.uint16)
 
 
+def signature(items: np.ndarray) -> bytes:
+    """One bit of the minwise item for each of ``BITS`` seeds; two sets of similarity s differ in (1 - s) / 2 of them."""
+    short = (items >> np.uint64(32)).astype(np.uint32)
+    step = max(1, 2**15 // len(short))
+    least = np.concatenate([(short * _BIT_SEEDS[k : k + step]).min(axis=1) for k in range(0, BITS, step)])
+    return np.packbits((mix(least.astype(np.uint64)) & np.uint64(1)).astype(bool)).tobytes()
+
+
 def _sets(docs: DataFrame) -> DataFrame:
     """doc_id, size of the shingle set, its digest (NULL if empty), the paths in all trees, and a short signature."""
 
@@ -51,10 +62,9 @@ def _sets(docs: DataFrame) -> DataFrame:
                 if not len(items):
                     rows.append((doc, 0, None, None, None))
                     continue
-                tokens = minwise(items)
-                paths = tokens[: TREES * DEPTH].astype(">u2").view(">i8").astype(np.int64)
+                paths = minwise(items).astype(">u2").view(">i8").astype(np.int64)
                 digest = mix(items).sum(keepdims=True).tobytes() + (items * items).sum(keepdims=True).tobytes()
-                rows.append((doc, len(items), digest, paths, tokens.astype(np.uint8).tobytes()))
+                rows.append((doc, len(items), digest, paths, signature(items)))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
     names = ["doc_id", "n_shingles", "digest", "paths", "signature"]
@@ -65,13 +75,13 @@ def _sets(docs: DataFrame) -> DataFrame:
 def _candidates(classes: DataFrame, least: float, sure: float | None = None) -> DataFrame:
     """Pairs (a, b), a < b, of different components that meet in a node of any tree and look alike.
 
-    They do if their signatures agree in ``least`` of all places.  Sorting by path puts each tree's nodes
+    They do if their signatures give a similarity of ``least`` or more.  Sorting by path puts each tree's nodes
     side by side, children within their parents.  Comparing each document with those before it compares
     small nodes exhaustively, and in crowded nodes those that go the longest way together.  A crowded
     node may lie over several tasks.
 
-    With ``sure``, each document keeps one partner a task and batch: the smallest that agrees in so many
-    places, or else the likeliest.
+    With ``sure``, each document keeps one partner a task and batch: the smallest that is so
+    similar, or else the likeliest.
     """
     reach = NEIGHBOURS if sure else STRANGERS
 
@@ -83,9 +93,9 @@ def _candidates(classes: DataFrame, least: float, sure: float | None = None) ->
                 batch.column("path").to_numpy() >> 48,
                 batch.column("doc_id").to_numpy(),
                 batch.column("component").to_numpy(),
-                np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint8).reshape(-1, PLACES),
+                np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint64).reshape(-1, BITS // 64),
             ]
-            tree, token, doc, component, signature = now = [np.concatenate(x) for x in zip(last, now, strict=True)] if last else now
+            tree, token, doc, component, bits = now = [np.concatenate(x) for x in zip(last, now, strict=True)] if last else now
             fresh = len(doc) - batch.num_rows
             last = [x[-reach:] for x in now]
             found = [np.zeros((3, 0))]
@@ -96,7 +106,7 @@ def _candidates(classes: DataFrame, least: float, sure: float | None = None) ->
                 if not met.any():
                     break
                 at = np.flatnonzero(met & (component[late] != component[early])) + late.start
-                alike = (signature[at] == signature[at - k]).mean(axis=1)
+                alike = 1 - np.bitwise_count(bits[at] ^ bits[at - k]).sum(axis=1) * (2 / BITS)
                 at, alike = at[alike >= least], alike[alike >= least]
                 found.append(np.array([at, at - k, alike]))
             one, other, alike = np.concatenate(found, axis=1)
@@ -156,7 +166,7 @@ def _links(classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     confirmed, from a few trees.  Then all trees are searched for pairs between components still apart:
     the likeliest pair of each two is confirmed, then every pair that still lies between two components.
     """
-    least, sure = percent / 100 - 0.14, percent / 100 + 0.1
+    least, sure = percent / 100 - MARGIN, percent / 100 + MARGIN
     pairs = _candidates(classes.withColumn("component", F.col("doc_id")), least, sure)
     certain = F.when(F.col("alike") >= sure, F.col("a"))
     first = stage(pairs.groupBy("b").agg(F.coalesce(F.min(certain), F.max_by("a", F.struct("alike", -F.col("a")))).alias("a")), "pairs")
@@ -181,7 +191,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Documents with equal sets form one class, of which the smallest doc_id takes part in the join.
     Each tree finds a pair of similarity s with a probability of s or more in uncrowded nodes, so 16
-    trees miss one at 0.75 once in billions; signatures of 128 places drop one in about 10,000.  In
+    trees miss one at 0.75 once in billions; signatures drop fewer than one in 10,000.  In
     a node of more than ``STRANGERS`` documents, those on diverging paths can miss each other in one
     tree and meet in the next.  Every link is confirmed on the whole sets of both texts.
 
