@@ -15,17 +15,17 @@ from orderflow.llm.repeats import columns
 from orderflow.session import stage
 
 #: Independent trees, and tokens on each path.
-TREES, DEPTH = 16, 4
+TREES, DEPTH = 8, 4
 
-#: The first search takes so many trees, and compares each document with so many before it in a sorted tree.
-FIRST_TREES, NEIGHBOURS = 4, 24
+#: The first two searches take so many trees, and compare each document with so many before it in a sorted tree.
+FIRST_TREES, NEIGHBOURS = 4, (24, 96)
 
-#: The second search takes all trees and looks so far back, but only at documents of other components.
-STRANGERS = 128
+#: The last search takes all trees and looks so far back.
+STRANGERS = 256
 
 #: Minwise items compared, by one bit each, to estimate a similarity, and how far an estimate is trusted:
 #: four times its standard deviation at a similarity of 0.75.
-BITS, MARGIN = 1024, 0.083
+BITS, MARGIN = 2048, 0.0585
 
 _RANDOM = np.random.default_rng(99)
 _SEEDS = _RANDOM.integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -72,8 +72,8 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, paths array<long>, signature binary")
 
 
-def _candidates(classes: DataFrame, least: float, sure: float | None = None) -> DataFrame:
-    """Pairs (a, b), a < b, of different components that meet in a node of any tree and look alike.
+def _candidates(classes: DataFrame, reach: int, least: float, sure: float | None = None) -> DataFrame:
+    """Pairs (a, b), a < b, of different components (of_a, of_b) that meet in a node of any tree and look alike.
 
     They do if their signatures give a similarity of ``least`` or more.  Sorting by path puts each tree's nodes
     side by side, children within their parents.  Comparing each document with those before it compares
@@ -83,8 +83,6 @@ def _candidates(classes: DataFrame, least: float, sure: float | None = None) ->
     With ``sure``, each document keeps one partner a task and batch: the smallest that is so
     similar, or else the likeliest.
     """
-    reach = NEIGHBOURS if sure else STRANGERS
-
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
@@ -110,46 +108,49 @@ def _candidates(classes: DataFrame, least: float, sure: float | None = None) ->
                 at, alike = at[alike >= least], alike[alike >= least]
                 found.append(np.array([at, at - k, alike]))
             one, other, alike = np.concatenate(found, axis=1)
-            one, other = doc[one.astype(np.int64)], doc[other.astype(np.int64)]
-            low, high = np.minimum(one, other), np.maximum(one, other)
+            one, other = one.astype(np.int64), other.astype(np.int64)
+            swapped = doc[one] > doc[other]
+            first, second = np.where(swapped, other, one), np.where(swapped, one, other)
+            low, high = doc[first], doc[second]
             if sure:
                 order = np.lexsort((low, -np.where(alike >= sure, 1, alike), high))
                 order = order[np.diff(high[order], prepend=high[order][:1] - 1) != 0]
-                low, high, alike = low[order], high[order], alike[order]
-            yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high), pa.array(alike)], names=["a", "b", "alike"])
+                first, second, alike = first[order], second[order], alike[order]
+            found = [doc[first], doc[second], component[first], component[second], alike]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["a", "b", "of_a", "of_b", "alike"])
 
     partitions = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     paths = F.slice("paths", 1, FIRST_TREES) if sure else F.col("paths")
     nodes = classes.select(F.posexplode(paths).alias("tree", "path"), "doc_id", "component", "signature")
     ordered = nodes.repartitionByRange(partitions, "tree", "path", "doc_id").sortWithinPartitions("tree", "path", "doc_id")
-    return ordered.mapInArrow(compare, "a long, b long, alike double").groupBy("a", "b").agg(F.max("alike").alias("alike"))
+    return ordered.mapInArrow(compare, "a long, b long, of_a long, of_b long, alike double").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole shingle sets have a Jaccard similarity of ``percent`` or more."""
+    """Links (a, b) between the components of pairs whose whole sets have a Jaccard similarity of ``percent`` or more."""
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, items = None, None
         for batch in batches:
             keep = []
             for one, other in columns(batch, "text_a", "text_b"):
-                if one != known:
-                    known, items = one, shingles(one)
-                others = shingles(other)
+                if other != known:
+                    known, items = other, shingles(other)
+                others = shingles(one)
                 both = len(np.intersect1d(items, others, assume_unique=True))
                 keep.append(100 * both >= percent * (len(items) + len(others) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["of_a", "of_b"]).filter(pa.array(keep, pa.bool_()))
 
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
+    both = pairs.join(side("a"), "a").join(side("b"), "b").sortWithinPartitions("b")
+    return both.select("of_a", "of_b", "text_a", "text_b").mapInArrow(confirm, "of_a long, of_b long").toDF("a", "b")
 
 
-def _labelled(rows: DataFrame, links: DataFrame, **ends: str) -> DataFrame:
-    """``rows`` with the component of each named column's document, itself if it has no link."""
-    labels = connected_components(links)
-    for component, end in ends.items():
-        own = labels.select(F.col("node").alias(end), F.col("component").alias(component))
-        rows = rows.join(own, end, "left").withColumn(component, F.coalesce(component, end))
+def _moved(rows: DataFrame, labels: DataFrame, *names: str) -> DataFrame:
+    """``rows`` with the components in the named columns replaced by those that they have become part of."""
+    for name in names:
+        now = labels.select(F.col("node").alias(name), F.col("component").alias("_now"))
+        rows = rows.join(now, name, "left").withColumn(name, F.coalesce("_now", name)).drop("_now")
     return rows
 
 
@@ -159,27 +160,32 @@ def _texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return stage(texts.join(ends, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")), "texts")
 
 
-def _links(classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links that connect whatever all confirmable pairs would connect.
+def _components(classes: DataFrame, texts: DataFrame, percent: int) -> list[DataFrame]:
+    """Labels (node, component) to apply one after the other, from documents to their groups.
 
-    In a large group of near copies most pairs are redundant.  So first one pair of each document is
-    confirmed, from a few trees.  Then all trees are searched for pairs between components still apart:
-    the likeliest pair of each two is confirmed, then every pair that still lies between two components.
+    In a large group of near copies most pairs are redundant.  So one pair of each document is confirmed
+    first, from a few trees, and once more between the components that this gives.  Then all trees are
+    searched for pairs between components still apart: the likeliest pair of each two is confirmed, then
+    every pair that still lies between two components.  Each step joins the components of the step
+    before, so that it only handles what is new.
     """
     least, sure = percent / 100 - MARGIN, percent / 100 + MARGIN
-    pairs = _candidates(classes.withColumn("component", F.col("doc_id")), least, sure)
-    certain = F.when(F.col("alike") >= sure, F.col("a"))
-    first = stage(pairs.groupBy("b").agg(F.coalesce(F.min(certain), F.max_by("a", F.struct("alike", -F.col("a")))).alias("a")), "pairs")
-    links = stage(_confirmed(first, _texts_of(first, texts), percent), "links")
-    pairs = stage(_candidates(_labelled(classes, links, component="doc_id"), least), "pairs")
+    classes, labels = classes.withColumn("component", F.col("doc_id")), []
+    certain = F.when(F.col("alike") >= sure, F.struct("a", "of_a", "of_b"))
+    likeliest = F.max_by(F.struct("a", "of_a", "of_b"), F.struct("alike", -F.col("a")))
+    for reach in NEIGHBOURS:
+        pairs = _candidates(classes, reach, least, sure).groupBy("b").agg(F.coalesce(F.min(certain), likeliest).alias("pair"))
+        pairs = stage(pairs.select("b", "pair.*"), "pairs")
+        labels.append(connected_components(_confirmed(pairs, _texts_of(pairs, texts), percent)))
+        classes = _moved(classes, labels[-1], "component")
+    pairs = stage(_candidates(classes, STRANGERS, least), "pairs")
     texts = _texts_of(pairs, texts)
-    for every in (False, True):
-        apart = pairs = stage(_labelled(pairs.select("a", "b", "alike"), links, of_a="a", of_b="b").where("of_a <> of_b"), "pairs")
-        if not every:
-            two = [F.least("of_a", "of_b").alias("low"), F.greatest("of_a", "of_b").alias("high")]
-            apart = apart.groupBy(*two).agg(F.max_by(F.struct("a", "b"), F.struct("alike", "a", "b")).alias("pair")).select("pair.a", "pair.b")
-        links = stage(links.unionByName(_confirmed(apart, texts, percent)), "links")
-    return links
+    two = [F.least("of_a", "of_b"), F.greatest("of_a", "of_b")]
+    nearest = pairs.groupBy(*two).agg(F.max_by(F.struct("a", "b", "of_a", "of_b"), F.struct("alike", "a", "b")).alias("pair")).select("pair.*")
+    labels.append(connected_components(_confirmed(nearest, texts, percent)))
+    apart = _moved(pairs, labels[-1], "of_a", "of_b").where("of_a <> of_b")
+    labels.append(connected_components(_confirmed(apart, texts, percent)))
+    return labels
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -190,8 +196,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     the document's own).
 
     Documents with equal sets form one class, of which the smallest doc_id takes part in the join.
-    Each tree finds a pair of similarity s with a probability of s or more in uncrowded nodes, so 16
-    trees miss one at 0.75 once in billions; signatures drop fewer than one in 10,000.  In
+    Each tree finds a pair of similarity s with a probability of s or more in uncrowded nodes, so 8
+    trees miss one at 0.75 once in 65,000 times; signatures drop fewer than one in 10,000.  In
     a node of more than ``STRANGERS`` documents, those on diverging paths can miss each other in one
     tree and meet in the next.  Every link is confirmed on the whole sets of both texts.
 
@@ -203,9 +209,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = stage(_sets(texts), "sets")
     linked = sets.where("doc_id is not null and digest is not null")
     classes = linked.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min_by(F.struct("paths", "signature"), "doc_id").alias("of")).select("doc_id", "of.*")
-    components = connected_components(_links(stage(classes, "classes"), texts, percent))
-    firsts = linked.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    grouped = firsts.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
+    grouped = linked.groupBy("digest").agg(F.min("doc_id").alias("component"))
+    for labels in _components(stage(classes, "classes"), texts, percent):
+        grouped = _moved(grouped, labels, "component")
     found = sets.select("doc_id", "n_shingles", "digest").join(grouped, "digest", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
