@@ -8,8 +8,12 @@ on the reader's lenient casts.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,15 +34,52 @@ def scan_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     return spark.read.options(**opts).csv(path)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> tuple[dict[str, list[str]], list[str]]:
+    """The files under ``path`` by their first line, and the columns that folder names give."""
+    lines = spark.read.text(path)
+    start = lines.where("_metadata.file_block_start = 0").select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("nth"))
+    first = start.groupBy("file").agg(F.min_by("value", "nth").alias("header"))
+    found: dict[str, list[str]] = {}
+    for row in first.orderBy("file").collect():
+        found.setdefault(row["header"].rstrip("\r"), []).append(unquote(row["file"]))
+    return found, lines.columns[1:]
+
+
+def _common_type(types: set[T.DataType]) -> T.DataType:
+    """The type that holds values of all ``types``: their own if they agree, a number for numbers, or else text."""
+    if len(types) == 1:
+        return next(iter(types))
+    whole = all(isinstance(t, T.IntegralType) for t in types)
+    return T.LongType() if whole else T.DoubleType() if all(isinstance(t, T.NumericType) for t in types) else T.StringType()
+
+
 def scan_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0, **options) -> DataFrame:
     """Scan CSV letting the reader infer each column's type from the data.
 
-    Inference costs an extra pass over the input (or over ``sampling_ratio``
-    of it); prefer :func:`scan_csv` plus explicit typing for production loads.
+    Files may differ in their headers: columns are bound by name, and are NULL
+    where a file lacks them.  A header with tabs and no commas marks a
+    tab-separated file.  Files with the same header are scanned together.
+
+    Finding the headers and inferring the types cost a pass over the input
+    each (the latter over ``sampling_ratio`` of it); prefer :func:`scan_csv`
+    plus explicit typing for production loads.
     """
-    opts = {"header": "true", "inferSchema": "true", "samplingRatio": str(sampling_ratio), **CSV_OPTIONS}
-    opts.update({k: str(v) for k, v in options.items()})
-    return spark.read.options(**opts).csv(path)
+    layouts, folder_columns = _files_by_header(spark, path)
+    if not layouts:
+        return spark.read.options(**CSV_OPTIONS).schema(T.StructType()).csv(path)
+    base = {"basePath": path} if folder_columns else {}
+    scans, types = [], {}
+    for header, files in layouts.items():
+        sep = {"sep": "\t"} if "\t" in header and "," not in header else {}
+        opts = {**CSV_OPTIONS, **sep, **base, **{k: str(v) for k, v in options.items()}}
+        inferred = spark.read.options(**opts, inferSchema="true", samplingRatio=str(sampling_ratio)).csv(files)
+        fields = [f for f in inferred.schema if f.name not in folder_columns]
+        scans.append((opts, files, [f.name for f in fields]))
+        for f in fields:
+            types.setdefault(f.name, set()).add(f.dataType)
+    schema = lambda names: T.StructType([T.StructField(n, _common_type(types[n])) for n in names])
+    read = [spark.read.options(**opts).schema(schema(names)).csv(files) for opts, files, names in scans]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), read)
 
 
 def scan_lines(spark: SparkSession, path: str, streaming: bool = False, **options) -> DataFrame:
