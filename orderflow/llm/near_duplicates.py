@@ -188,6 +188,18 @@ def _components(classes: DataFrame, texts: DataFrame, percent: int) -> list[Data
     return labels
 
 
+def _looked_up(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``sets`` with the component of each digest, NULL for a digest without one.
+
+    Copies of one text may make up much of the table.  Digests of more than a thousandth of all rows,
+    of which there are fewer than 1,000, are therefore broadcast, and only the others are shuffled.
+    """
+    common = F.broadcast(groups.where(F.col("copies") * 1000 > sets.count()).select("digest", "component"))
+    others = sets.where("digest is not null").join(common, "digest", "left_anti")
+    found = sets.join(common, "digest").unionByName(others.join(groups.select("digest", "component"), "digest", "left"))
+    return found.unionByName(sets.where("digest is null").withColumn("component", F.lit(None).cast("long")))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -209,10 +221,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = stage(_sets(texts), "sets")
     linked = sets.where("doc_id is not null and digest is not null")
     classes = linked.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min_by(F.struct("paths", "signature"), "doc_id").alias("of")).select("doc_id", "of.*")
-    grouped = linked.groupBy("digest").agg(F.min("doc_id").alias("component"))
+    grouped = linked.groupBy("digest").agg(F.min("doc_id").alias("component"), F.count("*").alias("copies"))
     for labels in _components(stage(classes, "classes"), texts, percent):
         grouped = _moved(grouped, labels, "component")
-    found = sets.select("doc_id", "n_shingles", "digest").join(grouped, "digest", "left")
+    found = _looked_up(sets.select("doc_id", "n_shingles", "digest"), stage(grouped, "groups"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
