@@ -1,4 +1,4 @@
-"""Removal of runs of lines that came earlier, found by winnowing."""
+"""Removal of runs of lines that came earlier, found by fingerprints of their shortest parts."""
 
 from __future__ import annotations
 
@@ -11,33 +11,39 @@ def _plain(line: Column) -> Column:
     return F.trim(F.regexp_replace(line, r"[\t\r]+", " "))
 
 
-def repeated_line_numbers(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def _words(line: Column, enough: int) -> Column:
+    """The words of a plain line, counted up to ``enough``; ten characters count as a word at least, for scripts without spaces."""
+    return F.least(F.greatest(F.size(F.split(line, r"\s+", enough)), F.floor(F.char_length(line) / 10)), F.lit(enough)).cast("int")
+
+
+def repeated_line_numbers(docs: DataFrame, min_lines: int = 3, min_words: int = 8) -> DataFrame:
     """The 0-based numbers of the lines to delete: (doc_id, deleted), for documents that have any.
 
-    Of each window of ``min_lines`` lines, the one with the smallest hash is its fingerprint, the same in
-    every copy.  Where a fingerprint occurs at several positions, the match is extended by comparing
-    the windows on both sides of it, and all but the earliest copy of a window are deleted.
+    A window is the shortest run from a line onwards, or back from a line, that has ``min_lines`` lines or
+    ``min_words`` words.  Equal runs have equal windows, which cover all of their lines.  So each window
+    gets a fingerprint, and all but its earliest copy are deleted.
     """
-    size = min_lines
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.when(_plain(line) != "", F.struct(i.alias("line"), F.xxhash64(_plain(line)).alias("hash"))))
-    lines = texts.where("doc_id is not null").select("doc_id", F.array_compact(numbered).alias("lines"))
-    lines = lines.where(F.size("lines") >= size)
-
-    def chosen(start: Column) -> Column:
-        window = F.slice("lines", start + 1, size)["hash"]
-        return (start + F.array_position(window, F.array_min(window)) - 1).cast("int")
-
-    minima = lines.select("doc_id", "lines", F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("lines") - size), chosen)).alias("minima"))
-    # Each fingerprint takes along the lines up to a window's reach on both sides.
-    reach = F.transform("minima", lambda p: F.slice("lines", F.greatest(p - size + 2, F.lit(1)), F.least(p, F.lit(size - 1)) + size))
-    fingerprint = F.transform("minima", lambda p: F.get("lines", p)["hash"])
-    marks = minima.select("doc_id", F.explode(F.arrays_zip(fingerprint.alias("fingerprint"), reach.alias("near"))).alias("at")).select("doc_id", "at.*")
-    several = marks.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-
-    windows = marks.join(several, "fingerprint").select("doc_id", "near", F.explode(F.sequence(F.lit(1), F.size("near") - size + 1)).alias("i"))
-    window = F.slice("near", F.col("i"), size)
-    windows = windows.select("doc_id", window["line"].alias("lines"), F.xxhash64(window["hash"]).alias("key")).distinct()
+    described = lambda line, i: F.when(line != "", F.struct(i.alias("line"), F.xxhash64(line).alias("hash"), _words(line, min_words).alias("words")))
+    numbered = F.transform(F.transform(F.split("text", "\n"), _plain), described)
+    lines = texts.where("doc_id is not null").select("doc_id", F.array_compact(numbered).alias("lines")).where(F.size("lines") > 0)
+
+    def width(i: Column, step: int) -> Column:
+        words = [F.get("lines", i + step * k)["words"] for k in range(min_lines - 1)]
+        return F.coalesce(*(F.when(sum(words[:k], F.lit(0)) >= min_words, k) for k in range(1, min_lines)), F.lit(min_lines))
+
+    # A window's start and width in one number, so that equal ones are found by hashing.
+    every = F.sequence(F.lit(0), F.size("lines") - 1)
+    onwards = F.transform(every, lambda i: i * min_lines + width(i, 1) - 1)
+    back = F.transform(every, lambda i: (i + 1) * min_lines - width(i, -1) * (min_lines - 1) - 1)
+    start, size = lambda w: F.floor(w / min_lines).cast("int"), lambda w: w % min_lines + 1
+    inside = F.filter(F.array_distinct(F.concat(onwards, back)), lambda w: (w >= 0) & (start(w) + size(w) <= F.size("lines")))
+
+    def fingerprint(w: Column) -> Column:
+        window = F.slice("lines", start(w) + 1, size(w))
+        return F.struct(window["line"].alias("lines"), F.xxhash64(window["hash"]).alias("key"))
+
+    windows = lines.select("doc_id", F.explode(F.transform(inside, fingerprint)).alias("window")).select("doc_id", "window.*")
     place = F.struct("doc_id", "lines")
     earliest = windows.groupBy("key").agg(F.min(place).alias("earliest"), F.count("*").alias("copies")).where("copies > 1")
     later = windows.join(earliest, "key").where(place > F.col("earliest"))
@@ -60,19 +66,21 @@ def without_lines(text: Column, deleted: Column) -> Column:
     return F.when(deleted.isNull(), text).otherwise(F.get(F.transform(F.array(F.split(text, "\n")), left), 0))
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete every run of ``min_lines`` or more lines that also stands earlier.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 8) -> DataFrame:
+    """Delete every run of lines that also stands earlier, if it has ``min_words`` words or ``min_lines`` lines.
 
+    So one long line is a run of its own, while a short one, which different texts may well share by
+    chance, goes only with its neighbours.  Ten characters count as a word at least.
     Lines end at a line feed and are compared without surrounding white space; blank lines are skipped
     in runs and always stay.  Earlier means a smaller doc_id, or an earlier line of the same document.
     Returns doc_id, n_lines (not blank), n_removed and kept (the text that remains).
 
-    A NULL text stays NULL, and shorter texts stay whole.  Rows without a doc_id are returned whole.  Rows
+    A NULL text stays NULL.  Rows without a doc_id are returned whole.  Rows
     that share a doc_id lose the line numbers found in any of them.  Other columns are ignored; an
     empty table gives an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    both = texts.join(repeated_line_numbers(docs, min_lines), "doc_id", "left")
+    both = texts.join(repeated_line_numbers(docs, min_lines, min_words), "doc_id", "left")
     kept = both.select("doc_id", count_lines(F.col("text")).alias("n_lines"), without_lines(F.col("text"), F.col("deleted")).alias("kept"))
     return kept.select("doc_id", "n_lines", (F.col("n_lines") - count_lines(F.col("kept"))).alias("n_removed"), "kept")
 

@@ -5,17 +5,19 @@ from orderflow.llm.line_dedup import remove_repeated_lines
 from tests.llm.helpers import frame
 
 
-def brute_force(rows, size):
+def brute_force(rows, size, words=8):
     seen, out = set(), {}
     for doc, text in sorted(rows):
         lines = (text or "").split("\n")
         solid = [i for i, line in enumerate(lines) if line.strip(" \t\r")]
         gone = set()
-        for s in range(len(solid) - size + 1):
-            window = tuple(lines[i].strip(" \t\r") for i in solid[s : s + size])
-            if window in seen:
-                gone |= set(solid[s : s + size])
-            seen.add(window)
+        for s in range(len(solid)):
+            for n in range(1, min(size, len(solid) - s) + 1):
+                window = tuple(lines[i].strip(" \t\r") for i in solid[s : s + n])
+                if n == size or sum(max(len(x.split()), len(x) // 10) for x in window) >= words:
+                    if window in seen:
+                        gone |= set(solid[s : s + n])
+                    seen.add(window)
         out[doc] = (len(solid), len(gone), None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone))
     return out
 
@@ -39,6 +41,18 @@ def test_deletes_exactly_the_later_copies_of_runs(spark):
         assert {r.doc_id: (r.n_lines, r.n_removed, r.kept) for r in got} == brute_force(rows, size)
 
 
+def test_deletes_long_lines_without_neighbours(spark):
+    """Made-up texts of lines with one to twelve words, some repeated alone, in pairs or as whole texts."""
+    rng = random.Random(7)
+    pool = [" ".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 12))) for _ in range(60)] + ["字" * 90, "字" * 9]
+    rows = [(i, "\n".join(rng.choice([*pool, "", str(rng.random())]) for _ in range(rng.randint(1, 9)))) for i in range(200)]
+    got = remove_repeated_lines(frame(spark, rows).repartition(4)).collect()
+    assert {r.doc_id: (r.n_lines, r.n_removed, r.kept) for r in got} == brute_force(rows, 3)
+    line = "one line of eight words stands here alone"
+    got = remove_repeated_lines(frame(spark, [(1, f"x\n{line}"), (2, f"{line}\ny"), (3, line), (4, "x")])).collect()
+    assert {r.doc_id: r.kept for r in got} == {1: f"x\n{line}", 2: "y", 3: "", 4: "x"}
+
+
 def test_odd_tables(spark):
     assert remove_repeated_lines(frame(spark, [])).count() == 0
     text = "a\nb\nc"
