@@ -1,4 +1,4 @@
-"""Near-duplicate documents: a similarity join over trees of minwise tokens, confirmed on whole sets."""
+"""Near-duplicate documents: a similarity join over trees of minwise tokens, completed by one over rare shingles."""
 
 from __future__ import annotations
 
@@ -15,13 +15,16 @@ from orderflow.llm.repeats import columns
 from orderflow.session import stage
 
 #: Independent trees, and tokens on each path.
-TREES, DEPTH = 8, 4
+TREES, DEPTH = 4, 4
 
-#: The first two searches take so many trees, and compare each document with so many before it in a sorted tree.
-FIRST_TREES, NEIGHBOURS = 4, (24, 96)
+#: Two searches of the trees compare each document with so many before it.
+NEIGHBOURS = (24, 96)
 
-#: The last search takes all trees and looks so far back.
-STRANGERS = 256
+#: One text in so many is read to tell common shingles from rare ones, and so many common ones are told apart.
+SAMPLED, COMMON = 16, 2**18
+
+#: Documents that share a rare shingle are compared in blocks of about this size.
+BLOCK = 4096
 
 #: Minwise items compared, by one bit each, to estimate a similarity, and how far an estimate is trusted:
 #: four times its standard deviation at a similarity of 0.75.
@@ -51,8 +54,33 @@ def signature(items: np.ndarray) -> bytes:
     return np.packbits((mix(least.astype(np.uint64)) & np.uint64(1)).astype(bool)).tobytes()
 
 
-def _sets(docs: DataFrame) -> DataFrame:
-    """doc_id, size of the shingle set, its digest (NULL if empty), the paths in all trees, and a short signature."""
+def _common(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several texts of a sample share, sorted, and by how many.  They only serve to order shingles."""
+
+    def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (text,) in columns(batch, "text"):
+                yield pa.RecordBatch.from_arrays([pa.array(shingles(text).view(np.int64))], names=["token"])
+
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0).select("text").distinct()
+    counts = sample.mapInArrow(tokens, "token long").groupBy("token").count().where("count > 1")
+    found = counts.orderBy(F.desc("count"), "token").limit(COMMON).toArrow()
+    token, count = (np.append(found.column(c).to_numpy(), 0) for c in ("token", "count"))
+    order = np.argsort(token := token.view(np.uint64), kind="stable")
+    return token[order], count[order]
+
+
+def rarest(items: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """The first shingles of a set, rare ones first: so many that any set of ``percent`` similarity has one of them among its own."""
+    token, count = common
+    at = np.minimum(np.searchsorted(token, items), len(token) - 1)
+    order = np.lexsort((items, np.where(token[at] == items, count[at], 0)))
+    return items[order[: len(items) + 1 + (-percent * len(items) // 100)]]
+
+
+def _sets(docs: DataFrame, percent: int) -> DataFrame:
+    """doc_id, size of the shingle set, its digest (NULL if empty), the paths in all trees, a short signature, and its rarest shingles."""
+    common = _common(docs)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,47 +88,46 @@ def _sets(docs: DataFrame) -> DataFrame:
             for doc, text in columns(batch, "doc_id", "text"):
                 items = shingles(text)
                 if not len(items):
-                    rows.append((doc, 0, None, None, None))
+                    rows.append((doc, 0, None, None, None, None))
                     continue
                 paths = minwise(items).astype(">u2").view(">i8").astype(np.int64)
                 digest = mix(items).sum(keepdims=True).tobytes() + (items * items).sum(keepdims=True).tobytes()
-                rows.append((doc, len(items), digest, paths, signature(items)))
+                rows.append((doc, len(items), digest, paths, signature(items), rarest(items, common, percent).view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
-    names = ["doc_id", "n_shingles", "digest", "paths", "signature"]
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, paths array<long>, signature binary")
+    names = ["doc_id", "n_shingles", "digest", "paths", "signature", "rare"]
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())]
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, paths array<long>, signature binary, rare array<long>")
 
 
-def _candidates(classes: DataFrame, reach: int, least: float, sure: float | None = None) -> DataFrame:
-    """Pairs (a, b), a < b, of different components (of_a, of_b) that meet in a node of any tree and look alike.
+def _alike(nodes: DataFrame, least: float, reach: int | None = None, sure: float | None = None) -> DataFrame:
+    """Pairs (a, b), a < b, of different components (of_a, of_b) that meet in a node and look alike.
 
-    They do if their signatures give a similarity of ``least`` or more.  Sorting by path puts each tree's nodes
-    side by side, children within their parents.  Comparing each document with those before it compares
-    small nodes exhaustively, and in crowded nodes those that go the longest way together.  A crowded
-    node may lie over several tasks.
+    They do if their signatures give a similarity of ``least`` or more.  The rows of a node (node, doc_id,
+    component, signature) follow each other; each is compared with the ``reach`` before it, or with all.
 
     With ``sure``, each document keeps one partner a task and batch: the smallest that is so
     similar, or else the likeliest.
     """
+
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
             now = [
-                batch.column("tree").to_numpy(),
-                batch.column("path").to_numpy() >> 48,
+                batch.column("node").to_numpy(),
                 batch.column("doc_id").to_numpy(),
                 batch.column("component").to_numpy(),
                 np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint64).reshape(-1, BITS // 64),
             ]
-            tree, token, doc, component, bits = now = [np.concatenate(x) for x in zip(last, now, strict=True)] if last else now
+            node, doc, component, bits = now = [np.concatenate(x) for x in zip(last, now, strict=True)] if last else now
             fresh = len(doc) - batch.num_rows
-            last = [x[-reach:] for x in now]
+            begin = len(node) - np.argmin(np.append(node[::-1] == node[-1:], False))
+            last = [x[max(begin, len(node) - (reach or len(node))) :] for x in now]
             found = [np.zeros((3, 0))]
-            for k in range(1, min(reach + 1, len(doc))):
+            for k in range(1, min((reach or len(doc)) + 1, len(doc))):
                 late = slice(max(k, fresh), None)
                 early = slice(late.start - k, len(doc) - k)
-                met = (tree[late] == tree[early]) & (token[late] == token[early])
+                met = node[late] == node[early]
                 if not met.any():
                     break
                 at = np.flatnonzero(met & (component[late] != component[early])) + late.start
@@ -119,11 +146,30 @@ def _candidates(classes: DataFrame, reach: int, least: float, sure: float | None
             found = [doc[first], doc[second], component[first], component[second], alike]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["a", "b", "of_a", "of_b", "alike"])
 
-    partitions = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    paths = F.slice("paths", 1, FIRST_TREES) if sure else F.col("paths")
-    nodes = classes.select(F.posexplode(paths).alias("tree", "path"), "doc_id", "component", "signature")
-    ordered = nodes.repartitionByRange(partitions, "tree", "path", "doc_id").sortWithinPartitions("tree", "path", "doc_id")
-    return ordered.mapInArrow(compare, "a long, b long, of_a long, of_b long, alike double").distinct()
+    return nodes.select("node", "doc_id", "component", "signature").mapInArrow(compare, "a long, b long, of_a long, of_b long, alike double").distinct()
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _neighbours(classes: DataFrame) -> DataFrame:
+    """The nodes of all trees.  Sorting by path puts those side by side that go the longest way together."""
+    nodes = classes.select(F.posexplode("paths").alias("tree", "path"), "doc_id", "component", "signature")
+    ordered = nodes.repartitionByRange(_partitions(classes), "tree", "path", "doc_id").sortWithinPartitions("tree", "path", "doc_id")
+    return ordered.withColumn("node", F.col("tree") * 65536 + F.shiftright("path", 48))
+
+
+def _sharing(classes: DataFrame) -> DataFrame:
+    """A node for each rare shingle that different components share; a common one has a node for every two blocks of documents."""
+    marks = classes.select(F.explode("rare").alias("token"), "doc_id", "component")
+    shared = marks.groupBy("token").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    blocks = shared.select("token", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), "blocks")
+    spread = marks.join(blocks, "token").select("token", "doc_id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    nodes = spread.select(F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "doc_id", "component")
+    signed = nodes.join(classes.select("doc_id", "signature"), "doc_id")
+    return signed.repartition(_partitions(classes), "node").sortWithinPartitions("node", "doc_id")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -164,9 +210,9 @@ def _components(classes: DataFrame, texts: DataFrame, percent: int) -> list[Data
     """Labels (node, component) to apply one after the other, from documents to their groups.
 
     In a large group of near copies most pairs are redundant.  So one pair of each document is confirmed
-    first, from a few trees, and once more between the components that this gives.  Then all trees are
-    searched for pairs between components still apart: the likeliest pair of each two is confirmed, then
-    every pair that still lies between two components.  Each step joins the components of the step
+    first, from the trees, and once more between the components that this gives.  Then all documents of
+    components still apart that share a rare shingle are compared: the likeliest pair of each two components
+    is confirmed, then every pair that still lies between two.  Each step joins the components of the step
     before, so that it only handles what is new.
     """
     least, sure = percent / 100 - MARGIN, percent / 100 + MARGIN
@@ -174,11 +220,11 @@ def _components(classes: DataFrame, texts: DataFrame, percent: int) -> list[Data
     certain = F.when(F.col("alike") >= sure, F.struct("a", "of_a", "of_b"))
     likeliest = F.max_by(F.struct("a", "of_a", "of_b"), F.struct("alike", -F.col("a")))
     for reach in NEIGHBOURS:
-        pairs = _candidates(classes, reach, least, sure).groupBy("b").agg(F.coalesce(F.min(certain), likeliest).alias("pair"))
+        pairs = _alike(_neighbours(classes), least, reach, sure).groupBy("b").agg(F.coalesce(F.min(certain), likeliest).alias("pair"))
         pairs = stage(pairs.select("b", "pair.*"), "pairs")
         labels.append(connected_components(_confirmed(pairs, _texts_of(pairs, texts), percent)))
         classes = _moved(classes, labels[-1], "component")
-    pairs = stage(_candidates(classes, STRANGERS, least), "pairs")
+    pairs = stage(_alike(_sharing(classes), least), "pairs")
     texts = _texts_of(pairs, texts)
     two = [F.least("of_a", "of_b"), F.greatest("of_a", "of_b")]
     nearest = pairs.groupBy(*two).agg(F.max_by(F.struct("a", "b", "of_a", "of_b"), F.struct("alike", "a", "b")).alias("pair")).select("pair.*")
@@ -208,19 +254,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     the document's own).
 
     Documents with equal sets form one class, of which the smallest doc_id takes part in the join.
-    Each tree finds a pair of similarity s with a probability of s or more in uncrowded nodes, so 8
-    trees miss one at 0.75 once in 65,000 times; signatures drop fewer than one in 10,000.  In
-    a node of more than ``STRANGERS`` documents, those on diverging paths can miss each other in one
-    tree and meet in the next.  Every link is confirmed on the whole sets of both texts.
+    Trees find most links cheaply.  The others are found whatever else the documents share: two sets
+    so similar have one of their rarest shingles in common, and all that share one are compared.
+    Signatures drop fewer than one link in 10,000.  Every link is confirmed on the whole sets of both texts.
 
     Texts without words (NULL or empty) are linked with nothing, and so are rows without a doc_id,
     whose component_id stays NULL.  Rows that share a doc_id count as one document in links.  Other
     columns are ignored; an empty table gives an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = stage(_sets(texts), "sets")
+    sets = stage(_sets(texts, percent), "sets")
     linked = sets.where("doc_id is not null and digest is not null")
-    classes = linked.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min_by(F.struct("paths", "signature"), "doc_id").alias("of")).select("doc_id", "of.*")
+    classes = linked.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min_by(F.struct("paths", "signature", "rare"), "doc_id").alias("of")).select("doc_id", "of.*")
     grouped = linked.groupBy("digest").agg(F.min("doc_id").alias("component"), F.count("*").alias("copies"))
     for labels in _components(stage(classes, "classes"), texts, percent):
         grouped = _moved(grouped, labels, "component")
