@@ -10,7 +10,7 @@ sites alone show where copies can lie:
 
 Both steps keep, of equal entries within one task, only the earliest one for the exchange.  So a
 passage that a third of all texts share costs its receiving task one entry for each sending task.
-Entries travel as packed arrays: 15 to 20 bytes each.
+Entries travel as packed arrays: 19 to 24 bytes each.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ class Entries:
 
     @classmethod
     def of(cls, key, context, doc, position) -> Entries:
-        return cls(key, context.astype(np.uint32), doc, position.astype(np.int32), np.zeros(len(key), dtype=bool))
+        return cls(key, context.astype(np.uint64), doc, position.astype(np.int32), np.zeros(len(key), dtype=bool))
 
     @classmethod
     def joined(cls, parts: list[Entries]) -> Entries:
@@ -73,7 +73,7 @@ class Entries:
     def unpacked(cls, payload: bytes) -> Entries:
         n, low, *widths = (int(x) for x in np.frombuffer(payload, dtype=np.int64, count=4))
         at, columns = 32, []
-        for kind in (np.uint64, np.uint32, f"u{widths[0]}", f"u{widths[1]}", np.bool_):
+        for kind in (np.uint64, np.uint64, f"u{widths[0]}", f"u{widths[1]}", np.bool_):
             columns.append(np.frombuffer(payload, dtype=kind, count=n, offset=at))
             at += columns[-1].nbytes
         key, context, doc, position, marked = columns
