@@ -6,7 +6,9 @@ import base64
 import heapq
 import os
 import re
+import tempfile
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from itertools import pairwise
 
 import duckdb
@@ -24,11 +26,12 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Unicode white space.  White space and what follows it up to the next white space is split alone:
 #: no match of the pattern reaches across the end of such a stretch.
-_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_STRETCH = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_STRETCH = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
-#: Bytes of text encoded at once, words in one recursive query, and stretches remembered between batches.
-_SLICE, _WORDS, _REMEMBERED = 2_000_000, 50_000, 800_000
+#: Bytes of text encoded at once, words in one recursive query, and bytes of memory for words and
+#: stretches remembered between slices, of which each entry takes about ``_ENTRY`` besides its texts.
+_SLICE, _WORDS, _REMEMBERED, _ENTRY = 2_000_000, 50_000, 100_000_000, 250
 
 #: The recursion keeps every step of a word, so longer ones (in bytes) are merged one at a time.
 _LONG = 500
@@ -66,34 +69,47 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def coding_tables(ranks: dict[bytes, int]) -> dict[str, pa.Table]:
+    """The merge table (each pair of tokens that makes a token, as one number) and the tokens' bytes, as the queries read them."""
+    merges = [
+        (ranks[token[:i]] * 2**32 + ranks[token[i:]], rank)
+        for token, rank in ranks.items()
+        for i in range(1, len(token))
+        if token[:i] in ranks and token[i:] in ranks
+    ]
+    return {
+        "merges": pa.table({"pair": pa.array([p for p, _ in merges], pa.int64()), "merged": pa.array([r for _, r in merges], pa.int32())}),
+        "vocabulary": pa.table({"id": pa.array(ranks.values(), pa.int32()), "hex": [t.hex() for t in ranks]}),
+    }
+
+
 class Codec:
-    """The merge table in a DuckDB database of this process, and the stretches encoded so far."""
+    """The merge table in a DuckDB database of one task, and the stretches encoded so far."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+    def __init__(self, ranks: dict[bytes, int], tables: dict[str, pa.Table]) -> None:
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": tempfile.gettempdir()})
         self.split = regex.compile(SPLIT)
         self.ranks = ranks
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        merges = [
-            (ranks[token[:i]] * 2**32 + ranks[token[i:]], rank)
-            for token, rank in ranks.items()
-            for i in range(1, len(token))
-            if token[:i] in ranks and token[i:] in ranks
-        ]
-        self._table("merges", pair=np.array([p for p, _ in merges], dtype=np.int64), merged=np.array([r for _, r in merges], dtype=np.int32))
-        self._table("vocabulary", id=np.array(list(ranks.values()), dtype=np.int32), hex=[t.hex() for t in ranks])
+        for name, table in tables.items():
+            self._table(name, table)
         self.forget()
 
-    def _table(self, name: str, **values) -> None:
-        source = pa.table(values)
+    def close(self) -> None:
+        """Give the memory back, so that a worker that goes on to other tasks holds none of it."""
+        self.forget()
+        self.db.close()
+
+    def _table(self, name: str, source: pa.Table) -> None:
         self.db.register("source", source)
         self.db.sql(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM source")
         self.db.unregister("source")
 
     def forget(self) -> None:
-        """Start with no words or stretches: of each, the ids as packed int32 numbers and the bytes they stand for."""
-        self.words: dict[str, tuple[bytes, bytes]] = {}
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        """Start with no words or stretches, of which each has its ids as packed int32 numbers."""
+        self.words: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def merge_long(self, word: bytes) -> list[int]:
         """The same merging for one long word, with a heap of its pairs."""
@@ -126,7 +142,7 @@ class Codec:
             size = np.array([len(w) for w in part])
             number = np.repeat(np.arange(len(part), dtype=np.int32), size)
             place = np.arange(len(number)) - np.repeat(np.cumsum(size) - size, size)
-            self._table("letters", word=number, pos=place, tok=self.byte_ids[np.frombuffer(b"".join(part), dtype=np.uint8)])
+            self._table("letters", pa.table({"word": number, "pos": place, "tok": self.byte_ids[np.frombuffer(b"".join(part), dtype=np.uint8)]}))
             ids = self.db.sql(_ENCODE).to_arrow_table().column("ids").combine_chunks()
             packed = ids.values.to_numpy().astype(np.int32).tobytes()
             ends = (4 * ids.offsets.to_numpy().astype(np.int64)).tolist()
@@ -137,7 +153,7 @@ class Codec:
         """The bytes that each row of packed ids stands for: an ordered aggregation over the vocabulary."""
         ends = np.cumsum([0, *map(len, ids)]) // 4
         rows = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
-        self._table("encoded", word=np.arange(len(ids)), ids=rows)
+        self._table("encoded", pa.table({"word": np.arange(len(ids)), "ids": rows}))
         found = self.db.sql(_DECODE).to_arrow_table()
         texts = [b""] * len(ids)
         for i, text in zip(found.column("word").to_pylist(), found.column("text").to_pylist(), strict=True):
@@ -145,7 +161,7 @@ class Codec:
         return texts
 
     def learn(self, stretches: set[str]) -> None:
-        """Encode and decode the words not met yet, once each, and put the new stretches together from them."""
+        """Encode the words not met yet, once each, and put the new stretches together from them."""
         new = [(s, self.split.findall(s)) for s in stretches if s not in self.known]
         unknown = {p for _, row in new for p in row if p not in self.words}
         encoded = {p: p.encode() for p in unknown}
@@ -154,37 +170,23 @@ class Codec:
         for p in unknown - ids.keys():
             word = encoded[p]
             ids[p] = np.array([self.ranks[word]] if word in self.ranks else self.merge_long(word), dtype=np.int32).tobytes()
-        if ids:
-            self.words.update(zip(ids, zip(ids.values(), self.decode(list(ids.values())), strict=True), strict=True))
-        for s, row in new:
-            parts = [self.words[p] for p in row]
-            self.known[s] = parts[0] if len(parts) == 1 else (b"".join([i for i, _ in parts]), b"".join([t for _, t in parts]))
-
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bytes]]:
-        """For each text its ids, and the bytes that these decode to."""
+        self.words |= ids
+        found = {s: b"".join([self.words[p] for p in row]) for s, row in new}
+        self.known |= found
+        self.held += sum(sum(map(len, part)) + sum(map(len, part.values())) + _ENTRY * len(part) for part in (ids, found))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of each text."""
         stretches = [_STRETCH.findall(t) for t in texts]
-        if len(self.known) > _REMEMBERED:
+        if self.held > _REMEMBERED:
             self.forget()
         self.learn(set().union(*stretches))
-        found = [[self.known[s] for s in row] for row in stretches]
-        ids = [np.frombuffer(b"".join([i for i, _ in row]), dtype=np.int32) for row in found]
-        return ids, [b"".join([t for _, t in row]) for row in found]
-
-
-_codecs: dict[int, Codec] = {}
-
-
-def codec(ranks) -> Codec:
-    """This process's codec for a broadcast rank table; workers keep theirs between tasks."""
-    if ranks.value["key"] not in _codecs:
-        _codecs.clear()
-        _codecs[ranks.value["key"]] = Codec(ranks.value["ranks"])
-    return _codecs[ranks.value["key"]]
+        return [b"".join([self.known[s] for s in row]) for row in stretches]
 
 
 def _shared_ranks(spark: SparkSession, rank_file: str | None):
     ranks = read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return spark.sparkContext.broadcast({"key": hash(frozenset(ranks.items())), "ranks": ranks})
+    return spark.sparkContext.broadcast((ranks, coding_tables(ranks)))
 
 
 def _slices(rows: Iterable[tuple[object, bytes | None]]) -> Iterator[list[tuple[object, str]]]:
@@ -213,15 +215,15 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame
     ranks = _shared_ranks(docs.sparkSession, rank_file)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group in _slices(columns(batch, "doc_id", "text")):
-                ids, decoded = codec(ranks).encode([t for _, t in group])
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        with closing(Codec(*ranks.value)) as codec:
+            for group in (group for batch in batches for group in _slices(columns(batch, "doc_id", "text"))):
+                ids = codec.encode([t for _, t in group])
+                ends = (np.cumsum([0, *map(len, ids)]) // 4).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([d for d, _ in group], pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids), pa.int32())),
-                        pa.array(decoded, pa.binary()),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32))),
+                        pa.array(codec.decode(ids), pa.binary()),
                     ],
                     names=["doc_id", "ids", "decoded"],
                 )
@@ -235,9 +237,10 @@ def decode_documents(encoded: DataFrame, rank_file: str | None = None) -> DataFr
     ranks = _shared_ranks(encoded.sparkSession, rank_file)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = codec(ranks).decode([np.array(row or [], dtype=np.int32).tobytes() for row in batch.column("ids").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([t.decode(errors="replace") for t in texts], pa.string())], names=["doc_id", "text"])
+        with closing(Codec(*ranks.value)) as codec:
+            for batch in batches:
+                texts = codec.decode([np.array(row or [], dtype=np.int32).tobytes() for row in batch.column("ids").to_pylist()])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([t.decode(errors="replace") for t in texts], pa.string())], names=["doc_id", "text"])
 
     return encoded.select(F.col("doc_id").cast("long").alias("doc_id"), "ids").mapInArrow(decode, "doc_id long, text string")
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +12,29 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm.byte_pair import RANK_FILE, SPLIT, read_ranks
+from orderflow.llm.byte_pair import RANK_FILE, SPLIT, WHITE, read_ranks
 from orderflow.llm.repeats import columns
 
 
+#: A run of white space so long that the split pattern's look-ahead could use up the stack.
+_GAP = re.compile(f"[{WHITE}]{{1000,}}")
+
+
+def encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """A function that encodes a text.  Long gaps are matched apart, by a pattern without look-ahead."""
+    texts, gaps = (tiktoken.Encoding("packing", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (SPLIT, r"\s+"))
+
+    def encode(text: str) -> list[int]:
+        ids, done = [], 0
+        for gap in _GAP.finditer(text):
+            end = gap.end() - (gap.end() < len(text))  # the last character belongs to the text that follows
+            ids += texts.encode_ordinary(text[done : gap.start()]) + gaps.encode_ordinary(text[gap.start() : end])
+            done = end
+        return ids + texts.encode_ordinary(text[done:])
+
+    return encode
+
+
 class OpenRows:
     """Rows with space left, in a segment tree over the space: the tightest fit is found in log(length) steps."""
 
@@ -101,11 +121,11 @@ def pack_documents(docs: DataFrame, length: int = 2048, rank_file: str | None =
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], names=names)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        encode = encoder(shared.value)
         pieces, tokens = [], 0
         for batch in batches:
             for doc, text in columns(batch, "doc_id", "text"):
-                ids = np.array(encoding.encode_ordinary((text or b"").decode()), dtype=kind)
+                ids = np.array(encode((text or b"").decode()), dtype=kind)
                 pieces += [(doc, a, ids[a : a + length]) for a in range(0, len(ids), length)]
                 tokens += len(ids)
                 if tokens >= group_tokens:

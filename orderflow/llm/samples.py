@@ -19,6 +19,7 @@ def sample_by_class(rows: DataFrame, label: str, per_class: int) -> DataFrame:
     """
     hashed = rows.select("doc_id", label, F.xxhash64("doc_id").bitwiseAND(2**53 - 1).alias("hash"))
     sizes = rows.groupBy(label).agg(F.count("*").alias("size"))
-    low = hashed.join(sizes, label).where(F.col("hash") <= F.lit(4.0 * per_class * 2**53) / F.col("size"))
+    # One row a class, so that the rows of a large class are not brought together before the filter.
+    low = hashed.join(F.broadcast(sizes), label).where(F.col("hash") <= F.lit(4.0 * per_class * 2**53) / F.col("size"))
     order = Window.partitionBy(label).orderBy("hash", "doc_id")
     return low.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_class).select("doc_id", label)

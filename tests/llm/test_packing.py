@@ -43,6 +43,18 @@ def test_every_token_is_packed_once_and_in_order(spark):
     assert sum(len(i) for i in want.values()) / (128 * len(packed)) > 0.95
 
 
+def test_long_gaps_lose_nothing(spark):
+    """Made-up texts whose white space takes up a million characters."""
+    gaps = [" " * 1_000_000 + "x", "a" + "\n" * 5000 + "b" + " " * 3000, "\t" * 2000 + " y", " " * 1500]
+    docs = frame(spark, list(enumerate(gaps)))
+    want = {r.doc_id: r.ids for r in encode_documents(docs).collect()}
+    got = {doc: {} for doc in want}
+    for r in pack_documents(docs, length=4096).collect():
+        for doc, start, a, b in zip(r.doc_ids, r.doc_starts, r.segment_ends, r.segment_ends[1:]):
+            got[doc][start] = np.frombuffer(r.ids, "<u2")[a:b].tolist()
+    assert {doc: [i for _, part in sorted(parts.items()) for i in part] for doc, parts in got.items()} == want
+
+
 def test_empty_table_and_missing_ids(spark):
     assert pack_documents(frame(spark, [])).count() == 0
     (row,) = pack_documents(frame(spark, [(None, "a b"), (None, "a b")]).coalesce(1)).collect()
