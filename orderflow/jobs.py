@@ -151,6 +151,12 @@ def monthly_net_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_net_sales(curated_rows(spark, folder))
 
 
+def monthly_sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How files that arrived later changed the net sales of earlier order months."""
+    typed = raw.conform_types(raw.project_order_lines(order_lines(spark, folder), keep=("received_at",)))
+    return reports.monthly_sales_restatements(curate.curated_layer(cleanse.cleansed_layer(typed, dedup=False)))
+
+
 def net_sales_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly net sales per region beside the same month of the previous year."""
     return reports.net_sales_year_over_year(curated_rows(spark, folder))
@@ -206,6 +212,13 @@ def product_category_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_category_conflicts(cleansed_rows(spark, folder))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products bought in the same order, how often, and how much more often than by chance."""
+    from orderflow.operators import baskets
+
+    return baskets.products_bought_together(cleansed_rows(spark, folder))
+
+
 def ship_delay_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Order-to-ship days and late or early shipments per sales region."""
     return reports.ship_delay_by_region(raw_rows(spark, folder))
@@ -447,14 +460,36 @@ def parse_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the exported order files; quarantine malformed lines and store the parsed rows as raw input."""
     from orderflow.operators import files
 
-    classified = stage(files.classify_lines(order_file_lines(spark, folder)), "classified_lines")
-    parsed, quarantine = files.parse_order_files(classified)
+    parsed, quarantine = files.parse_order_files(stage(files.bind_lines(order_file_lines(spark, folder)), "bound_lines"))
     root = scratch_path(spark, "parse_order_files")
     quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
     parsed.write.mode("overwrite").parquet(f"{root}/parsed")
     return spark.read.parquet(f"{root}/parsed")
 
 
+def order_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file, its order lines against the rows loaded from it: matched, lost and added ones."""
+    from orderflow.operators import files, reload
+
+    return reload.reconcile_files(files.bind_lines(read_table(spark, folder, "export_file_lines")), order_lines(spark, folder))
+
+
+def reload_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the rows of files that were sent again in the stored raw table; malformed lines are quarantined.
+
+    The raw table is stored from the rows loaded so far, then only the files sent again are replaced in it.
+    """
+    from orderflow.operators import files, reload
+    from orderflow.sinks import replace_parts
+
+    root = scratch_path(spark, "reload_export_files")
+    lines, quarantine = files.parse_order_files(stage(files.bind_lines(read_table(spark, folder, "export_file_lines")), "bound_lines"))
+    quarantine.select("file_name", "line_no", "value").write.mode("overwrite").parquet(f"{root}/quarantine")
+    for rows in (order_lines(spark, folder), lines):
+        replace_parts(reload.typed_rows(rows), f"{root}/raw", "file_name")
+    return spark.read.parquet(f"{root}/raw").drop("file_name_digest")
+
+
 def file_line_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per exported file: lines, header width, data, blank, malformed and repeated lines."""
     from orderflow.operators import files
@@ -527,6 +562,20 @@ def warehouse_export(spark: SparkSession, folder: str) -> DataFrame:
     return export_layers(frames, options, format="parquet")
 
 
+def stored_dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs and distinct values of every column of the five stored datasets, as read back from their folders."""
+    from orderflow.plans.warehouse import profile_datasets
+
+    return profile_datasets(export_targets(spark, folder)[0])
+
+
+def sales_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated rows stored as sales facts with three dimensions, and looked up from them again."""
+    from orderflow.plans.warehouse import export_star_schema
+
+    return export_star_schema(curated_rows(spark, folder).drop("id"), {"path": scratch_path(spark, "star_schema")}, format="parquet")
+
+
 # --------------------------------------------------------------------------- models
 
 

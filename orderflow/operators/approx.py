@@ -9,6 +9,8 @@ states map-side, so a hot key never concentrates raw rows in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,21 +62,16 @@ def approx_unit_price_quantiles(cleansed: DataFrame, accuracy: int = QUANTILE_AC
     )
 
 
-def approx_heavy_hitter_products(order_lines: DataFrame, share: float = 0.01) -> DataFrame:
-    """Products holding at least ``share`` of the non-NULL ProductName lines, with their line counts.
+def approx_heavy_hitter_products(order_lines: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Products holding about ``share`` or more of the non-NULL ProductName lines, with estimated line counts.
 
-    Counts are combined map-side per product; the total comes from the same
-    grouped rows and is attached through a one-row broadcast, so no task
-    sees more than one product's partial counts.
+    One pass keeps a summary of at most ``tracked`` products a task and merges them; its counts are off by a small
+    multiple of 1/``tracked`` of all lines.
     """
-    counts = (
-        order_lines.where(F.col("ProductName").isNotNull())
-        .groupBy("ProductName")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
-    total = counts.agg(F.sum("lines").alias("_total")).withColumn("_k", F.lit(1))
-    joined = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-    return joined.where(F.col("lines") >= F.col("_total") * F.lit(share)).select("ProductName", "lines")
+    likely = math.ceil(1.2 / share)
+    found = order_lines.agg(F.count("ProductName").alias("total"), F.expr(f"approx_top_k(ProductName, {likely}, {tracked})").alias("top"))
+    items = found.select("total", F.inline("top").alias("ProductName", "lines"))
+    return items.where(F.col("ProductName").isNotNull() & (F.col("lines") >= F.col("total") * share)).select("ProductName", "lines")
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42, key: str = "id") -> DataFrame:

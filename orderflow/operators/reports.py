@@ -121,6 +121,23 @@ def monthly_net_sales(curated: DataFrame) -> DataFrame:
     return keyed.groupBy("year", "month").agg(_lines(), _orders(), _gross(), _net())
 
 
+def monthly_sales_restatements(curated: DataFrame) -> DataFrame:
+    """How each month of arrival changed the net sales of each order month, from curated rows with their ``received_at``.
+
+    Months of arrival are in UTC.  ``revision`` counts an order month's arrivals from 0; lines without an order
+    date share a NULL month.
+    """
+    arrived = F.to_utc_timestamp(F.col("received_at"), F.current_timezone())
+    months = curated.groupBy(F.trunc("Orderdate", "month").alias("order_month"), F.trunc(arrived.cast("date"), "month").alias("report_month"))
+    added = months.agg(_lines(), F.coalesce(F.sum(NET_COLUMN), F.lit(0)).cast("decimal(38,6)").alias("net_added"))
+    order = Window.partitionBy("order_month").orderBy("report_month")
+    after = F.sum("net_added").over(order).cast("decimal(38,6)")
+    return added.select(
+        "order_month", "report_month", (F.row_number().over(order) - 1).alias("revision"), "lines", "net_added",
+        (after - F.col("net_added")).cast("decimal(38,6)").alias("net_before"), after.alias("net_after"),
+    )
+
+
 def net_sales_year_over_year(curated: DataFrame) -> DataFrame:
     """Net sales per (SalesRegion, year, month) of Orderdate beside the same month one year earlier.
 
@@ -375,6 +392,15 @@ SELECT year(Orderdate)::INT AS year, month(Orderdate)::INT AS month, count(*) AS
        count(DISTINCT OrderNumber) AS orders, sum(SalesAmount) AS gross, sum(salesamt_pstded) AS net
 FROM curated GROUP BY ALL"""
 
+# Over a ``curated`` view with received_at.
+MONTHLY_SALES_RESTATEMENTS_SQL = """
+SELECT order_month, report_month, (row_number() OVER m - 1)::INT AS revision, lines, net_added,
+       coalesce(sum(net_added) OVER (m ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::DECIMAL(38,6) AS net_before,
+       (sum(net_added) OVER (m ROWS UNBOUNDED PRECEDING))::DECIMAL(38,6) AS net_after
+FROM (SELECT date_trunc('month', Orderdate)::DATE AS order_month, date_trunc('month', received_at)::DATE AS report_month,
+             count(*) AS lines, coalesce(sum(salesamt_pstded), 0)::DECIMAL(38,6) AS net_added FROM curated GROUP BY 1, 2)
+WINDOW m AS (PARTITION BY order_month ORDER BY report_month)"""
+
 NET_SALES_ROLLUP_SQL = """
 SELECT (grouping(SalesRegion) + grouping(Category) + grouping(ProductName))::INT AS level,
        SalesRegion, Category, ProductName, count(*) AS lines, sum(SalesAmount) AS gross,

@@ -22,6 +22,7 @@ from orderflow.sources import scan_csv
 class LayerTargets:
     """Where the pipeline writes.  Every location and table name is the caller's choice."""
 
+    root: str
     raw_csv: str
     cleansed_csv: str
     curated_csv: str
@@ -39,6 +40,7 @@ class LayerTargets:
         root = root.rstrip("/")
         q = (lambda t: f"{database}.{t}") if database else (lambda t: t)
         return cls(
+            root=root,
             raw_csv=f"{root}/raw_layer_retail",
             cleansed_csv=f"{root}/clean_layer_retail",
             curated_csv=f"{root}/curated_layer_retail",

@@ -4,6 +4,7 @@ from orderflow.sinks.writers import (
     count_table,
     publish_messages,
     read_warehouse,
+    replace_parts,
     replace_table,
     write_csv,
     write_warehouse,
@@ -13,6 +14,7 @@ __all__ = [
     "count_table",
     "publish_messages",
     "read_warehouse",
+    "replace_parts",
     "replace_table",
     "write_csv",
     "write_warehouse",

@@ -8,6 +8,7 @@ only small reports are collapsed to a single file on request.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -23,8 +24,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, **options) ->
         "header": "true",
         "quote": '"',
         "escape": '"',
+        "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        "maxRecordsPerFile": "1000000",
     }
     opts.update({k: str(v) for k, v in options.items()})
     out = df.coalesce(1) if single_file else df
@@ -36,6 +39,18 @@ def replace_table(df: DataFrame, name: str, **options) -> None:
     df.write.mode("overwrite").options(**options).saveAsTable(name)
 
 
+def replace_parts(df: DataFrame, path: str, by: str) -> None:
+    """Replace, in the Parquet folder ``path``, the rows of every ``by`` value that ``df`` has; others stay untouched.
+
+    Rows lie in a sub-folder for each value, named by its digest: values may be empty, long or unfit for a path.
+    A run that fails leaves the stored rows as they were, and a second run leaves the same rows as one.
+    """
+    parts = df.withColumn(f"{by}_digest", F.md5(by))
+    # Rebalancing brings a value's rows together and splits the largest, so that files are neither many nor huge.
+    writer = parts.hint("rebalance", f"{by}_digest").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(f"{by}_digest").parquet(path)
+
+
 def count_table(spark: SparkSession, name: str) -> int:
     """Row count of a catalog table, read from the table as stored."""
     return spark.table(name).count()

@@ -2,6 +2,8 @@
 
 from orderflow.sources.files import (
     CSV_OPTIONS,
+    STORED_CSV_OPTIONS,
+    number_lines,
     read_table,
     scan_csv,
     scan_csv_inferred,
@@ -9,4 +11,4 @@ from orderflow.sources.files import (
     scan_lines,
 )
 
-__all__ = ["CSV_OPTIONS", "read_table", "scan_csv", "scan_csv_inferred", "scan_datasets", "scan_lines"]
+__all__ = ["CSV_OPTIONS", "STORED_CSV_OPTIONS", "number_lines", "read_table", "scan_csv", "scan_csv_inferred", "scan_datasets", "scan_lines"]

@@ -11,19 +11,25 @@ from collections.abc import Iterable
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderflow.session import stage
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` (a file or a folder) stored in ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-#: How the CSV files of this library are written and read: a quote inside a value is doubled.
+#: CSV as others write it: a quote inside a value is doubled.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
 
+#: The CSV folders of this library, whose values may hold line breaks.  One task reads a whole file, so the
+#: writer bounds the rows of each.
+STORED_CSV_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "lineSep": "\n"}
+
 
 def scan_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     """Scan a CSV file or folder with a header; every column is a string.
@@ -88,7 +94,30 @@ def scan_lines(spark: SparkSession, path: str, streaming: bool = False, **option
     return reader.options(**options).text(path)
 
 
-def scan_datasets(spark: SparkSession, root_uri: str, names: Iterable[str], **options) -> dict[str, DataFrame]:
-    """Scan several CSV datasets stored as sibling folders under one root (any Hadoop URI)."""
+def number_lines(spark: SparkSession, path: str, keep: Iterable[str] = ()) -> DataFrame:
+    """Scan text files as lines numbered from 1 within their file: file_path, ``keep``, line_no and value.
+
+    Only a line feed ends a line, and a byte-order mark at the start of a file is dropped.  ``keep`` names text
+    columns that folder names give (``file_name=...``).  Files are read in as many parts as the reader likes: the
+    lines before each part are counted, and only these counts are sorted.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("value", *keep)])
+    lines = spark.read.schema(schema).option("lineSep", "\n").text(path)
+    part = [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("part")]
+    # Stored, so that the parts and the numbers within them stay as they are.
+    read = stage(lines.select(*keep, *part, F.monotonically_increasing_id().alias("nth"), "value"), "lines")
+    parts = read.groupBy("file_path", "part").agg(F.min("nth").alias("first"), F.count("*").alias("lines"))
+    before = Window.partitionBy("file_path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offset = (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first") + 1).alias("offset")
+    numbered = read.join(parts.select("file_path", "part", offset), ["file_path", "part"])
+    return numbered.select("file_path", *keep, (F.col("nth") + F.col("offset")).alias("line_no"), "value")
+
+
+def scan_datasets(spark: SparkSession, root_uri: str, schemas: dict[str, T.StructType | None]) -> dict[str, DataFrame]:
+    """Scan CSV datasets of this library, stored as sibling folders under one root (any Hadoop URI), by name.
+
+    A dataset without a schema is read as text.
+    """
     root = root_uri.rstrip("/")
-    return {name: scan_csv(spark, f"{root}/{name}", **options) for name in names}
+    reader = lambda schema: spark.read.schema(schema) if schema else spark.read
+    return {name: reader(schema).options(**STORED_CSV_OPTIONS).csv(f"{root}/{name}") for name, schema in schemas.items()}

@@ -8,7 +8,7 @@ written out in SQL once and shared through common table expressions.
 
 from __future__ import annotations
 
-from orderflow.operators import cleanse, curate, messages, quality, raw, reports
+from orderflow.operators import baskets, cleanse, curate, messages, quality, raw, reports
 from orderflow.streaming.ingest import STREAM_FILE_INGEST_SQL
 
 LAYER_CTES = (
@@ -18,6 +18,10 @@ LAYER_CTES = (
 )
 
 
+# The raw layer with the time of arrival, which the later layers pass on.
+ARRIVAL_CTES = LAYER_CTES.replace(" FROM order_lines)", ", received_at FROM order_lines)").replace(" FROM raw)", ", received_at FROM raw)")
+
+
 def layered(sql: str) -> str:
     """Prefix a statement over ``raw`` / ``cleansed`` / ``curated`` with the layer definitions."""
     return LAYER_CTES + sql.strip()
@@ -38,6 +42,8 @@ EXPECTED_SQL: dict[str, str] = {
     "monthly_net_sales": layered(reports.MONTHLY_NET_SALES_SQL),
     "net_sales_rollup": layered(reports.NET_SALES_ROLLUP_SQL),
     "net_sales_year_over_year": layered(reports.NET_SALES_YEAR_OVER_YEAR_SQL),
+    "monthly_sales_restatements": ARRIVAL_CTES + reports.MONTHLY_SALES_RESTATEMENTS_SQL,
+    "products_bought_together": LAYER_CTES + baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "order_totals": layered(reports.ORDER_TOTALS_SQL),
     "largest_orders": layered(reports.LARGEST_ORDERS_SQL),
     "distinct_products_by_region": layered(reports.DISTINCT_PRODUCTS_BY_REGION_SQL),

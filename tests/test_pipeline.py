@@ -77,7 +77,7 @@ def test_warehouse_export_replaces_tables(spark, tmp_out):
 def test_scan_datasets(spark, tmp_out):
     for name in ("a", "b"):
         write_csv(fixture.frame(spark), os.path.join(tmp_out, name))
-    frames = scan_datasets(spark, "file://" + tmp_out, ["a", "b"])
+    frames = scan_datasets(spark, "file://" + tmp_out, dict.fromkeys(["a", "b"]))
     assert {k: v.count() for k, v in frames.items()} == {"a": 8, "b": 8}
     assert frames["a"].filter(F.col("ProductName") == "Trail Vest, S").count() == 3
 

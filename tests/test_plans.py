@@ -63,8 +63,8 @@ def test_reports_stay_on_the_jvm(spark, small_dir, name):
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in text, node
     if name in GLOBAL_TOTALS:
-        # A grand total gathers one partial row per task, never the rows themselves.
-        assert "partial_sum" in text
+        # What is gathered is one bounded summary per task, never the rows themselves.
+        assert "partial_approx_top_k" in text
     else:
         assert "SinglePartition" not in text
 
