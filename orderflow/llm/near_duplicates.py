@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.components import connected_components
@@ -14,25 +14,20 @@ from orderflow.llm.hashing import mix, run_hashes, word_hashes
 from orderflow.llm.repeats import columns
 from orderflow.session import stage
 
-#: Independent trees, and tokens on each path.
-TREES, DEPTH = 4, 4
+#: Independent trees, and tokens on each path.  Two sets of similarity 0.75 miss each other in the first node of
+#: all trees once in 16 million times.
+TREES, DEPTH = 12, 3
 
-#: Two searches of the trees compare each document with so many before it.
-NEIGHBOURS = (24, 96)
+#: Documents of one block.  A node of one or two blocks is compared exhaustively; larger ones branch.
+BLOCK = 500
 
-#: One text in so many is read to tell common shingles from rare ones, and so many common ones are told apart.
+#: Of crowded documents, one text in so many is read to tell common shingles from rare ones, and so many common ones are told apart.
 SAMPLED, COMMON = 16, 2**18
 
-#: Documents that share a rare shingle are compared in blocks of about this size.
-BLOCK = 4096
+#: Numbers in one matrix of documents by shingles.
+_CELLS = 4_000_000
 
-#: Minwise items compared, by one bit each, to estimate a similarity, and how far an estimate is trusted:
-#: four times its standard deviation at a similarity of 0.75.
-BITS, MARGIN = 2048, 0.0585
-
-_RANDOM = np.random.default_rng(99)
-_SEEDS = _RANDOM.integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BIT_SEEDS = _RANDOM.integers(1, 2**31, (BITS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SEEDS = np.random.default_rng(99).integers(1, 2**63, (TREES, DEPTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingles(text: bytes | None, width: int = 5) -> np.ndarray:
@@ -41,17 +36,112 @@ def shingles(text: bytes | None, width: int = 5) -> np.ndarray:
     return np.unique(run_hashes(words, min(width, len(words)))) if len(words) else words
 
 
-def minwise(items: np.ndarray) -> np.ndarray:
-    """For each seed, 16 bits of the item with the smallest hash."""
-    return mix(np.array([(items * seed).min() for seed in _SEEDS])).astype(np.uint16)
+def paths(items: np.ndarray) -> np.ndarray:
+    """The nodes that a set passes in each tree: one number for the items with the smallest hashes, up to each depth."""
+    node, out = np.arange(TREES, dtype=np.uint64), np.zeros((TREES, DEPTH), dtype=np.uint64)
+    for depth in range(DEPTH):
+        node = out[:, depth] = mix(node * np.uint64(3) + np.array([mix(items * seed).min() for seed in _SEEDS[:, depth]]))
+    return out
+
+
+def join_within(component: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Compare all sets with each other: pairs of components to join, at most one for each set.
+
+    Sizes of intersections come from a product of the matrix of sets by shared items with itself, taken in slices.
+    """
+    n, size = len(sets), np.array([len(s) for s in sets])
+    _, item, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, shared = np.repeat(np.arange(n), size), times[item] > 1
+    item = (np.cumsum(times > 1) - 1)[item[shared]]
+    order = np.argsort(item, kind="stable")
+    item, owner = item[order], owner[shared][order]
+    both, width = np.zeros((n, n), dtype=np.int64), max(1, _CELLS // n)
+    for a in range(0, item[-1] + 1 if len(item) else 0, width):
+        begin, end = np.searchsorted(item, (a, a + width))
+        part = np.zeros((n, min(width, item[end - 1] - a + 1)), dtype=np.float32)
+        part[owner[begin:end], item[begin:end] - a] = 1
+        both += (part @ part.T).astype(np.int64)
+    linked = (100 * both >= percent * (size[:, None] + size - both)) | (component[:, None] == component)
+    label = np.arange(n)
+    while True:
+        lower = np.where(linked, label, n).min(axis=1)
+        lower = lower[lower]
+        if (lower == label).all():
+            break
+        label = lower
+    joined = component != component[label]
+    return component[joined], component[label][joined]
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _joined(nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between components, from the documents of each node (node, doc_id, component), compared as whole sets."""
+
+    def joins(rows: list[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
+        component = np.array([c for c, _ in rows])
+        if len(np.unique(component)) > 1:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, join_within(component, [shingles(t) for _, t in rows], percent))), names=["a", "b"])
 
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, rows = None, []
+        for batch in batches:
+            for key, component, text in columns(batch, "node", "component", "text"):
+                if key != node:
+                    yield from joins(rows)
+                    node, rows = key, []
+                rows.append((component, text))
+        yield from joins(rows)
 
-def signature(items: np.ndarray) -> bytes:
-    """One bit of the minwise item for each of ``BITS`` seeds; two sets of similarity s differ in (1 - s) / 2 of them."""
-    short = (items >> np.uint64(32)).astype(np.uint32)
-    step = max(1, 2**15 // len(short))
-    least = np.concatenate([(short * _BIT_SEEDS[k : k + step]).min(axis=1) for k in range(0, BITS, step)])
-    return np.packbits((mix(least.astype(np.uint64)) & np.uint64(1)).astype(bool)).tobytes()
+    met = nodes.join(texts, "doc_id").repartition(_partitions(nodes), "node").sortWithinPartitions("node")
+    return met.select("node", "component", "text").mapInArrow(compare, "a long, b long")
+
+
+def _nodes(rows: DataFrame, most: int | None = None) -> DataFrame:
+    """``rows`` with the size n of their node.  Nodes of one document go, and of nodes with the same documents all but one.
+
+    With ``most``, nodes with more documents all stay.
+    """
+    alone = F.when(F.col("n") > most, F.col("node")) if most else F.lit(None)
+    sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("one"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("other"))
+    kept = sizes.where("n > 1").groupBy("n", "one", "other", alone.alias("alone")).agg(F.min("node").alias("node"))
+    return rows.join(kept.select("node", "n"), "node")
+
+
+def _block(name: str | Column, blocks: Column) -> Column:
+    """The block of a document, one of ``blocks``."""
+    return F.pmod(F.xxhash64(name, F.lit(7)), blocks).cast("int")
+
+
+def _blocks(n: str) -> Column:
+    return F.ceil(F.col(n) / BLOCK).cast("int")
+
+
+def _every(blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), blocks - 1))
+
+
+def _branched(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes of all trees that are small enough to compare (node, doc_id), and the documents (doc_id) of larger first nodes.
+
+    A large node branches by the next token.  What no token splits is dealt into blocks.
+    """
+    path = lambda tree: F.slice("paths", tree * DEPTH + 1, F.lit(DEPTH))
+    rest = classes.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), path)).alias("path"))
+    small, crowded = [], None
+    for depth in range(DEPTH):
+        met = stage(_nodes(rest.withColumn("node", F.col("path")[depth]), BLOCK), "nodes")
+        small.append(met.where(F.col("n") <= BLOCK).select("node", "doc_id"))
+        rest = met.where(F.col("n") > BLOCK)
+        crowded = crowded or rest.select("doc_id").distinct()
+        rest = rest.select("doc_id", "path", "n") if depth == DEPTH - 1 else rest.select("doc_id", "path")
+    small.append(rest.select(F.xxhash64(F.col("path")[DEPTH - 1], _block("doc_id", _blocks("n"))).alias("node"), "doc_id"))
+    nodes = small[0]
+    for more in small[1:]:
+        nodes = nodes.unionByName(more)
+    return nodes, crowded
 
 
 def _common(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +152,7 @@ def _common(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             for (text,) in columns(batch, "text"):
                 yield pa.RecordBatch.from_arrays([pa.array(shingles(text).view(np.int64))], names=["token"])
 
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0).select("text").distinct()
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
     counts = sample.mapInArrow(tokens, "token long").groupBy("token").count().where("count > 1")
     found = counts.orderBy(F.desc("count"), "token").limit(COMMON).toArrow()
     token, count = (np.append(found.column(c).to_numpy(), 0) for c in ("token", "count"))
@@ -78,118 +168,35 @@ def rarest(items: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: in
     return items[order[: len(items) + 1 + (-percent * len(items) // 100)]]
 
 
-def _sets(docs: DataFrame, percent: int) -> DataFrame:
-    """doc_id, size of the shingle set, its digest (NULL if empty), the paths in all trees, a short signature, and its rarest shingles."""
-    common = _common(docs)
-
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc, text in columns(batch, "doc_id", "text"):
-                items = shingles(text)
-                if not len(items):
-                    rows.append((doc, 0, None, None, None, None))
-                    continue
-                paths = minwise(items).astype(">u2").view(">i8").astype(np.int64)
-                digest = mix(items).sum(keepdims=True).tobytes() + (items * items).sum(keepdims=True).tobytes()
-                rows.append((doc, len(items), digest, paths, signature(items), rarest(items, common, percent).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
-
-    names = ["doc_id", "n_shingles", "digest", "paths", "signature", "rare"]
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())]
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, paths array<long>, signature binary, rare array<long>")
-
-
-def _alike(nodes: DataFrame, least: float, reach: int | None = None, sure: float | None = None) -> DataFrame:
-    """Pairs (a, b), a < b, of different components (of_a, of_b) that meet in a node and look alike.
-
-    They do if their signatures give a similarity of ``least`` or more.  The rows of a node (node, doc_id,
-    component, signature) follow each other; each is compared with the ``reach`` before it, or with all.
+def _sharing(crowded: DataFrame, percent: int) -> DataFrame:
+    """Nodes in which all documents of different components meet that share a rare shingle, from (doc_id, component, text).
 
-    With ``sure``, each document keeps one partner a task and batch: the smallest that is so
-    similar, or else the likeliest.
+    Two sets so similar have one of their rarest shingles in common.  Of the components with a shingle, the
+    largest is its hub.  The documents of the others meet in a node for each shingle, or one for every two blocks
+    of them; and they meet those of the hub, block by block, in nodes of the hub's own, however many shingles they share.
     """
+    common = _common(crowded)
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            now = [
-                batch.column("node").to_numpy(),
-                batch.column("doc_id").to_numpy(),
-                batch.column("component").to_numpy(),
-                np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint64).reshape(-1, BITS // 64),
-            ]
-            node, doc, component, bits = now = [np.concatenate(x) for x in zip(last, now, strict=True)] if last else now
-            fresh = len(doc) - batch.num_rows
-            begin = len(node) - np.argmin(np.append(node[::-1] == node[-1:], False))
-            last = [x[max(begin, len(node) - (reach or len(node))) :] for x in now]
-            found = [np.zeros((3, 0))]
-            for k in range(1, min((reach or len(doc)) + 1, len(doc))):
-                late = slice(max(k, fresh), None)
-                early = slice(late.start - k, len(doc) - k)
-                met = node[late] == node[early]
-                if not met.any():
-                    break
-                at = np.flatnonzero(met & (component[late] != component[early])) + late.start
-                alike = 1 - np.bitwise_count(bits[at] ^ bits[at - k]).sum(axis=1) * (2 / BITS)
-                at, alike = at[alike >= least], alike[alike >= least]
-                found.append(np.array([at, at - k, alike]))
-            one, other, alike = np.concatenate(found, axis=1)
-            one, other = one.astype(np.int64), other.astype(np.int64)
-            swapped = doc[one] > doc[other]
-            first, second = np.where(swapped, other, one), np.where(swapped, one, other)
-            low, high = doc[first], doc[second]
-            if sure:
-                order = np.lexsort((low, -np.where(alike >= sure, 1, alike), high))
-                order = order[np.diff(high[order], prepend=high[order][:1] - 1) != 0]
-                first, second, alike = first[order], second[order], alike[order]
-            found = [doc[first], doc[second], component[first], component[second], alike]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["a", "b", "of_a", "of_b", "alike"])
-
-    return nodes.select("node", "doc_id", "component", "signature").mapInArrow(compare, "a long, b long, of_a long, of_b long, alike double").distinct()
-
-
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
+            rare = [rarest(shingles(text), common, percent).view(np.int64) for (text,) in columns(batch, "text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("component"), pa.array(rare, pa.list_(pa.int64()))], names=["doc_id", "component", "rare"])
 
-def _neighbours(classes: DataFrame) -> DataFrame:
-    """The nodes of all trees.  Sorting by path puts those side by side that go the longest way together."""
-    nodes = classes.select(F.posexplode("paths").alias("tree", "path"), "doc_id", "component", "signature")
-    ordered = nodes.repartitionByRange(_partitions(classes), "tree", "path", "doc_id").sortWithinPartitions("tree", "path", "doc_id")
-    return ordered.withColumn("node", F.col("tree") * 65536 + F.shiftright("path", 48))
+    marked = stage(crowded.mapInArrow(mark, "doc_id long, component long, rare array<long>"), "marked")
+    marks = marked.select(F.explode("rare").alias("token"), "doc_id", "component")
+    held = marks.groupBy("token", "component").count()
+    hubs = held.groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("hub"), (F.sum("count") - F.max("count")).alias("others")).where("others > 0")
+    others = stage(marks.join(hubs, "token").where("component <> hub"), "others")
 
+    spread = others.where("others > 1").withColumns({"own": _block("doc_id", _blocks("others")), "other": _every(_blocks("others"))})
+    among = spread.select(F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "doc_id", "component")
 
-def _sharing(classes: DataFrame) -> DataFrame:
-    """A node for each rare shingle that different components share; a common one has a node for every two blocks of documents."""
-    marks = classes.select(F.explode("rare").alias("token"), "doc_id", "component")
-    shared = marks.groupBy("token").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    blocks = shared.select("token", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), "blocks")
-    spread = marks.join(blocks, "token").select("token", "doc_id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-    nodes = spread.select(F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "doc_id", "component")
-    signed = nodes.join(classes.select("doc_id", "signature"), "doc_id")
-    return signed.repartition(_partitions(classes), "node").sortWithinPartitions("node", "doc_id")
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the components of pairs whose whole sets have a Jaccard similarity of ``percent`` or more."""
-
-    def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, items = None, None
-        for batch in batches:
-            keep = []
-            for one, other in columns(batch, "text_a", "text_b"):
-                if other != known:
-                    known, items = other, shingles(other)
-                others = shingles(one)
-                both = len(np.intersect1d(items, others, assume_unique=True))
-                keep.append(100 * both >= percent * (len(items) + len(others) - both))
-            yield batch.select(["of_a", "of_b"]).filter(pa.array(keep, pa.bool_()))
-
-    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").sortWithinPartitions("b")
-    return both.select("of_a", "of_b", "text_a", "text_b").mapInArrow(confirm, "of_a long, of_b long").toDF("a", "b")
+    guests = stage(others.select("hub", "doc_id", "component").distinct(), "guests")
+    hosts = marked.select(F.col("component").alias("hub"), "doc_id", "component")
+    sizes = guests.groupBy("hub").agg(F.count("*").alias("guests")).join(hosts.groupBy("hub").agg(F.count("*").alias("hosts")), "hub")
+    side = lambda rows, own, other: rows.join(sizes, "hub").select("hub", "doc_id", "component", _block("doc_id", _blocks(own)).alias(own), _every(_blocks(other)).alias(other))
+    visits = side(guests, "guests", "hosts").unionByName(side(hosts, "hosts", "guests"))
+    return _nodes(among).select("node", "doc_id", "component").unionByName(visits.select(F.xxhash64("hub", "guests", "hosts", F.lit(1)).alias("node"), "doc_id", "component"))
 
 
 def _moved(rows: DataFrame, labels: DataFrame, *names: str) -> DataFrame:
@@ -200,37 +207,18 @@ def _moved(rows: DataFrame, labels: DataFrame, *names: str) -> DataFrame:
     return rows
 
 
-def _texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """One text for each document in ``pairs``."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    return stage(texts.join(ends, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")), "texts")
-
-
 def _components(classes: DataFrame, texts: DataFrame, percent: int) -> list[DataFrame]:
     """Labels (node, component) to apply one after the other, from documents to their groups.
 
-    In a large group of near copies most pairs are redundant.  So one pair of each document is confirmed
-    first, from the trees, and once more between the components that this gives.  Then all documents of
-    components still apart that share a rare shingle are compared: the likeliest pair of each two components
-    is confirmed, then every pair that still lies between two.  Each step joins the components of the step
-    before, so that it only handles what is new.
+    The trees join most groups.  Documents of crowded nodes, which may have missed each other further down, are then
+    compared by their rare shingles, as far as they are still apart.
     """
-    least, sure = percent / 100 - MARGIN, percent / 100 + MARGIN
-    classes, labels = classes.withColumn("component", F.col("doc_id")), []
-    certain = F.when(F.col("alike") >= sure, F.struct("a", "of_a", "of_b"))
-    likeliest = F.max_by(F.struct("a", "of_a", "of_b"), F.struct("alike", -F.col("a")))
-    for reach in NEIGHBOURS:
-        pairs = _alike(_neighbours(classes), least, reach, sure).groupBy("b").agg(F.coalesce(F.min(certain), likeliest).alias("pair"))
-        pairs = stage(pairs.select("b", "pair.*"), "pairs")
-        labels.append(connected_components(_confirmed(pairs, _texts_of(pairs, texts), percent)))
-        classes = _moved(classes, labels[-1], "component")
-    pairs = stage(_alike(_sharing(classes), least), "pairs")
-    texts = _texts_of(pairs, texts)
-    two = [F.least("of_a", "of_b"), F.greatest("of_a", "of_b")]
-    nearest = pairs.groupBy(*two).agg(F.max_by(F.struct("a", "b", "of_a", "of_b"), F.struct("alike", "a", "b")).alias("pair")).select("pair.*")
-    labels.append(connected_components(_confirmed(nearest, texts, percent)))
-    apart = _moved(pairs, labels[-1], "of_a", "of_b").where("of_a <> of_b")
-    labels.append(connected_components(_confirmed(apart, texts, percent)))
+    nodes, crowded = _branched(classes)
+    labels = [connected_components(_joined(nodes.withColumn("component", F.col("doc_id")), texts, percent))]
+    apart = _moved(crowded.withColumn("component", F.col("doc_id")), labels[0], "component")
+    apart = stage(apart.join(texts, "doc_id"), "crowded")
+    if not apart.isEmpty():
+        labels.append(connected_components(_joined(_sharing(apart, percent), texts, percent)))
     return labels
 
 
@@ -246,6 +234,25 @@ def _looked_up(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return found.unionByName(sets.where("digest is null").withColumn("component", F.lit(None).cast("long")))
 
 
+def _sets(docs: DataFrame) -> DataFrame:
+    """doc_id, size of the shingle set, its digest (NULL if empty) and its paths in all trees."""
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, text in columns(batch, "doc_id", "text"):
+                items = shingles(text)
+                if len(items):
+                    digest = mix(items).sum(keepdims=True).tobytes() + (items * items).sum(keepdims=True).tobytes()
+                    rows.append((doc, len(items), digest, paths(items).ravel().view(np.int64)))
+                else:
+                    rows.append((doc, 0, None, None))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
+
+    names, kinds = ["doc_id", "n_shingles", "digest", "paths"], [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, paths array<long>")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -253,21 +260,20 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     (size of the set), component_id (the smallest doc_id reachable over links) and kept (whether it is
     the document's own).
 
-    Documents with equal sets form one class, of which the smallest doc_id takes part in the join.
-    Trees find most links cheaply.  The others are found whatever else the documents share: two sets
-    so similar have one of their rarest shingles in common, and all that share one are compared.
-    Signatures drop fewer than one link in 10,000.  Every link is confirmed on the whole sets of both texts.
+    Documents with equal sets form one class, of which the smallest doc_id takes part in the join.  In each tree,
+    documents branch by the shingles with the smallest hashes until a node is small; all sets of a node are then
+    compared in full, and only links that join two groups leave it.
 
     Texts without words (NULL or empty) are linked with nothing, and so are rows without a doc_id,
-    whose component_id stays NULL.  Rows that share a doc_id count as one document in links.  Other
-    columns are ignored; an empty table gives an empty one.
+    whose component_id stays NULL.  Rows that share a doc_id count as one document in links.  A very long text
+    takes up one task's memory as often as it is compared.  Other columns are ignored; an empty table gives an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = stage(_sets(texts, percent), "sets")
+    sets = stage(_sets(texts), "sets")
     linked = sets.where("doc_id is not null and digest is not null")
-    classes = linked.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min_by(F.struct("paths", "signature", "rare"), "doc_id").alias("of")).select("doc_id", "of.*")
+    classes = linked.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("paths").alias("paths")).select("doc_id", "paths")
     grouped = linked.groupBy("digest").agg(F.min("doc_id").alias("component"), F.count("*").alias("copies"))
-    for labels in _components(stage(classes, "classes"), texts, percent):
+    for labels in _components(stage(classes, "classes"), texts.where("text is not null"), percent):
         grouped = _moved(grouped, labels, "component")
     found = _looked_up(sets.select("doc_id", "n_shingles", "digest"), stage(grouped, "groups"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
