@@ -18,6 +18,9 @@ from orderflow.session import stage
 #: all trees once in 16 million times.
 TREES, DEPTH = 12, 3
 
+#: A document that finds all of its first node in so many trees has met any partner, but for once in 65,000 times.
+CLEAR = 8
+
 #: Documents of one block.  A node of one or two blocks is compared exhaustively; larger ones branch.
 BLOCK = 500
 
@@ -124,7 +127,7 @@ def _every(blocks: Column) -> Column:
 
 
 def _branched(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes of all trees that are small enough to compare (node, doc_id), and the documents (doc_id) of larger first nodes.
+    """The nodes of all trees that are small enough to compare, and the larger first nodes: both (node, doc_id).
 
     A large node branches by the next token.  What no token splits is dealt into blocks.
     """
@@ -135,7 +138,7 @@ def _branched(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
         met = stage(_nodes(rest.withColumn("node", F.col("path")[depth]), BLOCK), "nodes")
         small.append(met.where(F.col("n") <= BLOCK).select("node", "doc_id"))
         rest = met.where(F.col("n") > BLOCK)
-        crowded = crowded or rest.select("doc_id").distinct()
+        crowded = crowded or rest.select("node", "doc_id")
         rest = rest.select("doc_id", "path", "n") if depth == DEPTH - 1 else rest.select("doc_id", "path")
     small.append(rest.select(F.xxhash64(F.col("path")[DEPTH - 1], _block("doc_id", _blocks("n"))).alias("node"), "doc_id"))
     nodes = small[0]
@@ -210,15 +213,17 @@ def _moved(rows: DataFrame, labels: DataFrame, *names: str) -> DataFrame:
 def _components(classes: DataFrame, texts: DataFrame, percent: int) -> list[DataFrame]:
     """Labels (node, component) to apply one after the other, from documents to their groups.
 
-    The trees join most groups.  Documents of crowded nodes, which may have missed each other further down, are then
-    compared by their rare shingles, as far as they are still apart.
+    The trees join most groups.  Where a first node was large and is still of several components, its documents may
+    have missed each other further down.  Those with few other trees are compared once more, by their rare shingles.
     """
     nodes, crowded = _branched(classes)
     labels = [connected_components(_joined(nodes.withColumn("component", F.col("doc_id")), texts, percent))]
-    apart = _moved(crowded.withColumn("component", F.col("doc_id")), labels[0], "component")
-    apart = stage(apart.join(texts, "doc_id"), "crowded")
-    if not apart.isEmpty():
-        labels.append(connected_components(_joined(_sharing(apart, percent), texts, percent)))
+    crowded = stage(_moved(crowded.withColumn("component", F.col("doc_id")), labels[0], "component"), "crowded")
+    mixed = crowded.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("node")
+    hidden = crowded.join(mixed, "node").groupBy("doc_id", "component").count().where(F.col("count") > TREES - CLEAR)
+    hidden = stage(hidden.select("doc_id", "component").join(texts, "doc_id"), "hidden")
+    if not hidden.isEmpty():
+        labels.append(connected_components(_joined(_sharing(hidden, percent), texts, percent)))
     return labels
 
 
