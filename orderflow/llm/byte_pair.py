@@ -41,23 +41,24 @@ _LONG = 500
 _ENCODE = """
 WITH RECURSIVE pairs AS (
     SELECT word, pos, tok, lead(tok, 1, -1) OVER (PARTITION BY word ORDER BY pos) AS next FROM letters
-), step(word, toks, ranks) AS (
-    SELECT word, list_prepend(-1, list_append(list(tok ORDER BY pos), -1)),
-           list_prepend(2147483647, list(coalesce(merged, 2147483647) ORDER BY pos))
-    FROM pairs LEFT JOIN merges ON pair = tok::BIGINT * 4294967296 + next GROUP BY word
+), step(word, toks, ranks, least) AS (
+    SELECT *, list_min(ranks) FROM (
+        SELECT word, list_prepend(-1, list_append(list(tok ORDER BY pos), -1)) AS toks,
+               list_prepend(2147483647, list(coalesce(merged, 2147483647) ORDER BY pos)) AS ranks
+        FROM pairs LEFT JOIN merges ON pair = tok::BIGINT * 4294967296 + next GROUP BY word)
     UNION ALL
-    SELECT word, toks[:i - 1] || [least] || toks[i + 2:],
-           ranks[:i - 2] || [coalesce(l.merged, 2147483647), coalesce(r.merged, 2147483647)] || ranks[i + 2:]
-    FROM (SELECT *, list_position(ranks, least) AS i
-          FROM (SELECT *, list_min(ranks) AS least FROM step) WHERE least < 2147483647)
-    LEFT JOIN merges l ON l.pair = toks[i - 1]::BIGINT * 4294967296 + least
-    LEFT JOIN merges r ON r.pair = least::BIGINT * 4294967296 + toks[i + 2]
+    SELECT *, list_min(ranks) FROM (
+        SELECT word, toks[:i - 1] || [least] || toks[i + 2:] AS toks,
+               ranks[:i - 2] || [coalesce(l.merged, 2147483647), coalesce(r.merged, 2147483647)] || ranks[i + 2:] AS ranks
+        FROM (SELECT *, list_position(ranks, least) AS i FROM step WHERE least < 2147483647)
+        LEFT JOIN merges l ON l.pair = toks[i - 1]::BIGINT * 4294967296 + least
+        LEFT JOIN merges r ON r.pair = least::BIGINT * 4294967296 + toks[i + 2])
 )
-SELECT word, toks[2:-2] AS ids FROM step WHERE list_min(ranks) = 2147483647 ORDER BY word
+SELECT word, toks[2:-2] AS ids FROM step WHERE least = 2147483647 ORDER BY word
 """
 
 _DECODE = """
-SELECT word, unhex(string_agg(hex, '' ORDER BY pos)) AS text
+SELECT word, unhex(array_to_string(list(hex ORDER BY pos), '')) AS text
 FROM (SELECT word, unnest(ids) AS id, generate_subscripts(ids, 1) AS pos FROM encoded) JOIN vocabulary USING (id)
 GROUP BY word ORDER BY word
 """
