@@ -29,9 +29,12 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _STRETCH = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
+#: Stretches that are one match of the pattern, which most are.
+_PLAIN = re.compile(" ?[A-Za-z]+").fullmatch
+
 #: Bytes of text encoded at once, words in one recursive query, and bytes of memory for words and
 #: stretches remembered between slices, of which each entry takes about ``_ENTRY`` besides its texts.
-_SLICE, _WORDS, _REMEMBERED, _ENTRY = 2_000_000, 50_000, 100_000_000, 250
+_SLICE, _WORDS, _REMEMBERED, _ENTRY = 2_000_000, 12_000, 100_000_000, 250
 
 #: The recursion keeps every step of a word, so longer ones (in bytes) are merged one at a time.
 _LONG = 500
@@ -163,7 +166,7 @@ class Codec:
 
     def learn(self, stretches: set[str]) -> None:
         """Encode the words not met yet, once each, and put the new stretches together from them."""
-        new = [(s, self.split.findall(s)) for s in stretches if s not in self.known]
+        new = [(s, (s,) if _PLAIN(s) else self.split.findall(s)) for s in stretches - self.known.keys()]
         unknown = {p for _, row in new for p in row if p not in self.words}
         encoded = {p: p.encode() for p in unknown}
         short = [p for p, word in encoded.items() if word not in self.ranks and len(word) <= _LONG]
