@@ -221,9 +221,11 @@ def _components(classes: DataFrame, texts: DataFrame, percent: int) -> list[Data
     crowded = stage(_moved(crowded.withColumn("component", F.col("doc_id")), labels[0], "component"), "crowded")
     mixed = crowded.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("node")
     hidden = crowded.join(mixed, "node").groupBy("doc_id", "component").count().where(F.col("count") > TREES - CLEAR)
-    hidden = stage(hidden.select("doc_id", "component").join(texts, "doc_id"), "hidden")
+    # Stored before the texts are joined: Spark then knows how few there are, and needn't shuffle all texts.
+    hidden = stage(hidden.select("doc_id", "component"), "hidden")
     if not hidden.isEmpty():
-        labels.append(connected_components(_joined(_sharing(hidden, percent), texts, percent)))
+        told = stage(hidden.join(texts, "doc_id"), "told")
+        labels.append(connected_components(_joined(_sharing(told, percent), texts, percent)))
     return labels
 
 
