@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,15 @@ _GAP = re.compile(f"[{WHITE}]{{1000,}}")
 
 def encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
     """A function that encodes a text.  Long gaps are matched apart, by a pattern without look-ahead."""
-    texts, gaps = (tiktoken.Encoding("packing", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (SPLIT, r"\s+"))
+    encoding = cache(lambda pattern: tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}))
 
     def encode(text: str) -> list[int]:
         ids, done = [], 0
         for gap in _GAP.finditer(text):
             end = gap.end() - (gap.end() < len(text))  # the last character belongs to the text that follows
-            ids += texts.encode_ordinary(text[done : gap.start()]) + gaps.encode_ordinary(text[gap.start() : end])
+            ids += encoding(SPLIT).encode_ordinary(text[done : gap.start()]) + encoding(r"\s+").encode_ordinary(text[gap.start() : end])
             done = end
-        return ids + texts.encode_ordinary(text[done:])
+        return ids + encoding(SPLIT).encode_ordinary(text[done:])
 
     return encode
 
