@@ -522,27 +522,52 @@ def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(f"{path[:-1]}[t]")
 
 
-def publish_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish every order-file line as an unkeyed JSON-array message, with a checkpoint.
+def publish_files(spark: SparkSession, folder: str, root: str) -> str:
+    """Publish every order-file line under ``root``, with headers that name it; returns the topic's path.
 
-    The topic here is a JSON file sink under the scratch folder; with a broker
-    the same call takes ``format="kafka"`` and the broker options.  Returns
-    the messages with the coordinates of their lines.
+    The topic is a folder of JSON files; with a broker the same call takes ``format="kafka"`` and the broker
+    options.  Its checkpoint lets a stopped run go on after the last finished batch.
     """
     from orderflow.operators import messages
     from orderflow.sinks import publish_messages
 
-    root = scratch_path(spark, "publish_order_lines")
-    lines = table_stream(spark, folder, "order_file_lines")
+    lines = messages.with_line_headers(table_stream(spark, folder, "order_file_lines"))
     encoded = messages.encode_messages(lines, sep="\t")
-    query = publish_messages(
-        encoded.select("value", "file_name", "line_no"),
-        {"path": f"{root}/topic"},
-        format="json",
-        checkpoint=f"{root}/checkpoint",
-    )
-    query.awaitTermination()
-    return messages.encode_messages(order_file_lines(spark, folder), sep="\t").select("file_name", "line_no", "value")
+    publish_messages(encoded, {"path": f"{root}/topic"}, format="json", checkpoint=f"{root}/published").awaitTermination()
+    return f"{root}/topic"
+
+
+def publish_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every order-file line as an unkeyed JSON-array message; returns the messages with their lines' coordinates."""
+    from orderflow.operators import messages
+
+    topic = publish_files(spark, folder, scratch_path(spark, "publish_order_lines"))
+    delivered = spark.read.schema(messages.MESSAGE_SCHEMA).json(topic)
+    return messages.decode_lines(delivered).transform(messages.encode_messages)
+
+
+def receive_files(spark: SparkSession, topic: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Order files restored from the messages of ``topic``: (typed good lines, quarantined lines).
+
+    The stream only appends lines as they arrive and keeps no state.  Repeats go, and headers meet their lines,
+    when the stored lines are read, so neither the order of messages nor a restart matters.
+    """
+    from orderflow.operators import files, messages, raw
+
+    arriving = messages.decode_lines(spark.readStream.schema(messages.MESSAGE_SCHEMA).json(topic))
+    writer = arriving.writeStream.format("parquet").option("path", f"{root}/lines").option("checkpointLocation", f"{root}/received")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    lines = messages.delivered_once(spark.read.schema(arriving.schema).parquet(f"{root}/lines"))
+    good, quarantine = files.parse_order_files(stage(files.bind_lines(lines), "bound_lines"))
+    return raw.conform_types(good), quarantine
+
+
+def order_files_through_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The order files' good lines, typed, after a way through the topic; malformed lines go to a quarantine folder."""
+    root = scratch_path(spark, "order_files_through_topic")
+    rows, quarantine = receive_files(spark, publish_files(spark, folder, root), root)
+    quarantine.select("file_name", "line_no", "value").write.mode("overwrite").parquet(f"{root}/quarantine")
+    return rows
 
 
 def export_targets(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], dict]:
@@ -576,6 +601,33 @@ def sales_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     return export_star_schema(curated_rows(spark, folder).drop("id"), {"path": scratch_path(spark, "star_schema")}, format="parquet")
 
 
+# --------------------------------------------------------------------------- repaired layers
+
+
+def daily_shipping_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar day, how many order lines waited for shipment and how many of them were overdue."""
+    return reports.daily_shipping_backlog(raw_rows(spark, folder))
+
+
+def recover_missing_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows with missing values recovered from other values; the cleansed layer is stored from them."""
+    from orderflow.operators.recover import recover_missing
+
+    recovered = stage(recover_missing(raw_rows(spark, folder)), "recovered")
+    stage(cleanse.cleansed_layer(raw.add_row_id(recovered.drop("recovered"))), "cleansed_layer")
+    return recovered
+
+
+def conformed_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated rows with one spelling for each value; the layer and both top-ten reports over it are stored."""
+    from orderflow.operators.conform import conform_spellings
+
+    conformed = stage(conform_spellings(curated_rows(spark, folder).drop("id")), "conformed_layer")
+    for report in (reports.top_products, reports.top_product_categories):
+        stage(report(conformed), f"conformed_{report.__name__}")
+    return conformed
+
+
 # --------------------------------------------------------------------------- models
 
 

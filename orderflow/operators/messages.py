@@ -24,6 +24,32 @@ def encode_messages(lines: DataFrame, sep: str = "\t", column: str = "value") ->
     return lines.withColumn(column, F.to_json(arr))
 
 
+#: What a message's headers tell about the line it carries.
+LINE_KEY = ["file_name", "line_no"]
+MESSAGE_SCHEMA = "value string, headers array<struct<key: string, value: binary>>"
+
+
+def with_line_headers(lines: DataFrame) -> DataFrame:
+    """Add message ``headers`` that name each line by its file and number."""
+    header = lambda c: F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value"))
+    return lines.withColumn("headers", F.array(*map(header, LINE_KEY)))
+
+
+def decode_lines(messages: DataFrame, sep: str = "\t") -> DataFrame:
+    """The lines that :func:`encode_messages` split at ``sep``, whole again: file_name, line_no, value.
+
+    One row for each message, so a line that was delivered twice comes twice.
+    """
+    header = lambda c: F.get(F.filter("headers", lambda h: h["key"] == c), 0)["value"].cast("string")
+    line = F.array_join(F.from_json("value", "array<string>"), sep)
+    return messages.select(header("file_name").alias("file_name"), header("line_no").cast("long").alias("line_no"), line.alias("value"))
+
+
+def delivered_once(lines: DataFrame) -> DataFrame:
+    """Each line once, however often it was delivered; equal lines at different places all stay."""
+    return lines.groupBy(*LINE_KEY).agg(F.min("value").alias("value"))
+
+
 def tag_messages(messages: DataFrame) -> DataFrame:
     """Add ``_fields`` (the 17 decoded fields, or NULL) and ``reason`` (NULL for a good message).
 

@@ -51,6 +51,40 @@ def _ranked_top(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def daily_shipping_backlog(rows: DataFrame) -> DataFrame:
+    """Per calendar day: lines ordered and shipped, lines still open at its end, and those of them overdue.
+
+    A line is open from its order date until the day before it ships, and overdue from its due date on.  Lines
+    without both dates, or shipped before they were ordered, don't count.  Lines are summed per day first, so
+    the running totals pass over one row a day, however many lines there are.
+    """
+    lines = rows.where("Shipdate >= Orderdate").select("Orderdate", "Duedate", "Shipdate")
+    late = F.when(F.col("Duedate") < F.col("Shipdate"), F.greatest("Orderdate", "Duedate"))
+    # Lines ordered and shipped on one day are never open.
+    late = F.when(F.col("Orderdate") < F.col("Shipdate"), late)
+    event = lambda day, *steps: F.struct(day.alias("day"), *(F.lit(n).alias(c) for c, n in zip(("ordered", "shipped", "late"), steps)))
+    events = F.array(
+        event(F.col("Orderdate"), 1, 0, 0), event(F.col("Shipdate"), 0, 1, 0), event(late, 0, 0, 1), event(F.when(late.isNotNull(), F.col("Shipdate")), 0, 0, -1)
+    )
+    steps = lines.select(F.explode(events).alias("event")).select("event.*").where("day is not null")
+    steps = steps.groupBy("day").agg(*(F.sum(c).alias(c) for c in ("ordered", "shipped", "late")))
+    days = lines.agg(F.min("Orderdate").alias("first"), F.max("Shipdate").alias("last")).where("first is not null").select(F.explode(F.sequence("first", "last")).alias("day"))
+    daily = days.join(steps, "day", "left").fillna(0)
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(
+        "day", "ordered", "shipped", F.sum(F.col("ordered") - F.col("shipped")).over(so_far).alias("open_lines"), F.sum("late").over(so_far).alias("overdue_lines")
+    )
+
+
+DAILY_SHIPPING_BACKLOG_SQL = """
+, shipped AS (SELECT Orderdate, Duedate, Shipdate FROM raw WHERE Shipdate >= Orderdate),
+days AS (SELECT CAST(unnest(generate_series(CAST(min(Orderdate) AS TIMESTAMP), CAST(max(Shipdate) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM shipped)
+SELECT day, count(*) FILTER (Orderdate = day) AS ordered, count(*) FILTER (Shipdate = day) AS shipped,
+       count(*) FILTER (Shipdate > day) AS open_lines, count(*) FILTER (Shipdate > day AND Duedate <= day) AS overdue_lines
+FROM days LEFT JOIN shipped ON Orderdate <= day AND Shipdate >= day GROUP BY day
+"""
+
+
 def top_products(curated: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest net sales, with their gross sales.
 

@@ -91,14 +91,14 @@ def publish_messages(
     checkpoint: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery | None:
-    """Publish the ``value`` column of ``df`` as unkeyed messages.
+    """Publish the ``value`` column of ``df`` as unkeyed messages, with its ``headers`` if it has that column.
 
     A batch frame is written once.  A streaming frame is started with a
     checkpoint, so a restarted run resumes after the last committed batch
     (at-least-once for brokers, exactly-once for file sinks); the started
     query is returned.
     """
-    payload = df.select("value")
+    payload = df.select("value", *(c for c in df.columns if c == "headers"))
     if df.isStreaming:
         if checkpoint is None:
             raise ValueError("a streaming publish needs a checkpoint location")

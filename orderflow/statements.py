@@ -8,7 +8,7 @@ written out in SQL once and shared through common table expressions.
 
 from __future__ import annotations
 
-from orderflow.operators import baskets, cleanse, curate, messages, quality, raw, reports
+from orderflow.operators import baskets, cleanse, curate, messages, quality, raw, recover, reports
 from orderflow.streaming.ingest import STREAM_FILE_INGEST_SQL
 
 LAYER_CTES = (
@@ -54,6 +54,8 @@ EXPECTED_SQL: dict[str, str] = {
     "product_category_conflicts": layered(reports.PRODUCT_CATEGORY_CONFLICTS_SQL),
     "net_sales_region_category_pivot": layered(reports.NET_SALES_PIVOT_SQL),
     "ship_delay_by_region": layered(reports.SHIP_DELAY_BY_REGION_SQL),
+    "daily_shipping_backlog": LAYER_CTES + reports.DAILY_SHIPPING_BACKLOG_SQL,
+    "recover_missing_values": layered(recover.RECOVER_MISSING_SQL),
     "stale_sales_amounts": layered(reports.STALE_SALES_AMOUNTS_SQL),
     "deduplicate_order_lines": layered(reports.DEDUPLICATE_ORDER_LINES_SQL),
     "color_counts": layered(cleanse.COLOR_COUNTS_SQL),
