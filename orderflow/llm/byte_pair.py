@@ -32,8 +32,8 @@ _STRETCH = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 #: Stretches that are one match of the pattern, which most are.
 _PLAIN = re.compile(" ?[A-Za-z]+").fullmatch
 
-#: Bytes of text encoded at once, words in one recursive query, and bytes of memory for words and
-#: stretches remembered between slices, of which each entry takes about ``_ENTRY`` besides its texts.
+#: Bytes of text encoded at once, words in one recursive query, and bytes of memory for stretches
+#: remembered between slices, of which each takes about ``_ENTRY`` besides its text and ids.
 _SLICE, _WORDS, _REMEMBERED, _ENTRY = 2_000_000, 12_000, 100_000_000, 250
 
 #: The recursion keeps every step of a word, so longer ones (in bytes) are merged one at a time.
@@ -42,13 +42,11 @@ _LONG = 500
 # Each word is its row of tokens between two -1, and the rank of each adjacent pair (2147483647: none).
 # A step replaces the leftmost pair of least rank by its merged token and looks up its two new neighbours.
 _ENCODE = """
-WITH RECURSIVE pairs AS (
-    SELECT word, pos, tok, lead(tok, 1, -1) OVER (PARTITION BY word ORDER BY pos) AS next FROM letters
-), step(word, toks, ranks, least) AS (
+WITH RECURSIVE step(word, toks, ranks, least) AS (
     SELECT *, list_min(ranks) FROM (
         SELECT word, list_prepend(-1, list_append(list(tok ORDER BY pos), -1)) AS toks,
                list_prepend(2147483647, list(coalesce(merged, 2147483647) ORDER BY pos)) AS ranks
-        FROM pairs LEFT JOIN merges ON pair = tok::BIGINT * 4294967296 + next GROUP BY word)
+        FROM letters LEFT JOIN merges USING (pair) GROUP BY word)
     UNION ALL
     SELECT *, list_min(ranks) FROM (
         SELECT word, toks[:i - 1] || [least] || toks[i + 2:] AS toks,
@@ -110,8 +108,7 @@ class Codec:
         self.db.unregister("source")
 
     def forget(self) -> None:
-        """Start with no words or stretches, of which each has its ids as packed int32 numbers."""
-        self.words: dict[str, bytes] = {}
+        """Start with no stretches, of which each has its ids as packed int32 numbers."""
         self.known: dict[str, bytes] = {}
         self.held = 0
 
@@ -146,7 +143,11 @@ class Codec:
             size = np.array([len(w) for w in part])
             number = np.repeat(np.arange(len(part), dtype=np.int32), size)
             place = np.arange(len(number)) - np.repeat(np.cumsum(size) - size, size)
-            self._table("letters", pa.table({"word": number, "pos": place, "tok": self.byte_ids[np.frombuffer(b"".join(part), dtype=np.uint8)]}))
+            tok = self.byte_ids[np.frombuffer(b"".join(part), dtype=np.uint8)]
+            pair = tok.astype(np.int64) << 32
+            pair[:-1] += tok[1:]
+            pair[np.cumsum(size) - 1] = -1
+            self._table("letters", pa.table({"word": number, "pos": place, "tok": tok, "pair": pair}))
             ids = self.db.sql(_ENCODE).to_arrow_table().column("ids").combine_chunks()
             packed = ids.values.to_numpy().astype(np.int32).tobytes()
             ends = (4 * ids.offsets.to_numpy().astype(np.int64)).tolist()
@@ -165,19 +166,28 @@ class Codec:
         return texts
 
     def learn(self, stretches: set[str]) -> None:
-        """Encode the words not met yet, once each, and put the new stretches together from them."""
-        new = [(s, (s,) if _PLAIN(s) else self.split.findall(s)) for s in stretches - self.known.keys()]
-        unknown = {p for _, row in new for p in row if p not in self.words}
-        encoded = {p: p.encode() for p in unknown}
-        short = [p for p, word in encoded.items() if word not in self.ranks and len(word) <= _LONG]
-        ids = dict(zip(short, self.encode_words([encoded[p] for p in short]), strict=True))
-        for p in unknown - ids.keys():
-            word = encoded[p]
-            ids[p] = np.array([self.ranks[word]] if word in self.ranks else self.merge_long(word), dtype=np.int32).tobytes()
-        self.words |= ids
-        found = {s: b"".join([self.words[p] for p in row]) for s, row in new}
+        """Encode the words not met yet, once each, and put the new stretches together from them.
+
+        A word is a stretch too, as the pattern leaves it whole, so both are remembered alike.
+        """
+        new = stretches - self.known.keys()
+        rows = {s: self.split.findall(s) for s in new if not _PLAIN(s)}
+        words = (new - rows.keys()).union(*rows.values()) - self.known.keys()
+        found, short, texts = {}, [], []
+        for p in words:
+            word = p.encode()
+            if (rank := self.ranks.get(word)) is not None:
+                found[p] = rank.to_bytes(4, "little")
+            elif len(word) > _LONG:
+                found[p] = np.array(self.merge_long(word), dtype="<i4").tobytes()
+            else:
+                short.append(p)
+                texts.append(word)
+        found.update(zip(short, self.encode_words(texts), strict=True))
         self.known |= found
-        self.held += sum(sum(map(len, part)) + sum(map(len, part.values())) + _ENTRY * len(part) for part in (ids, found))
+        joined = {s: b"".join([self.known[p] for p in row]) for s, row in rows.items() if len(row) > 1}
+        self.known |= joined
+        self.held += sum(sum(map(len, part)) + sum(map(len, part.values())) + _ENTRY * len(part) for part in (found, joined))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
