@@ -42,6 +42,13 @@ def test_last_amplified_pass_is_not_stored_twice(spark, tmp_path, monkeypatch):
     assert len(list((tmp_path / "orderflow" / "amplify_pass").iterdir())) == 2
 
 
+def test_repeated_lines_are_found_by_digest(spark):
+    lines = _lines(spark, "a", "a", "a", None, None, "b", "NULL", "null")
+    report = quality.duplicate_lines_report(lines)
+    assert {(r.ProductName, r.copies, r.files) for r in report.collect()} == {("a", 3, 2), (None, 2, 2)}
+    assert any("_digest" in line for line in _exchanges(report))
+
+
 def test_amplified_rows_are_ordered_by_number_then_text(spark):
     rows = _lines(spark, "b", "a", "c").drop("file_name")
     assert [r.ProductName for r in amplify.add_ordinal(rows).orderBy("k").collect()] == ["a", "b", "c"]
