@@ -49,6 +49,14 @@ def test_repeated_lines_are_found_by_digest(spark):
     assert any("_digest" in line for line in _exchanges(report))
 
 
+def test_files_are_reconciled_by_digest(spark):
+    loaded = _lines(spark, "a", "b", "a", None, "c")
+    text = _lines(spark, "a", "b", "x", "").withColumn("kind", F.lit("data"))
+    found = reload.reconcile_files(text, loaded)
+    assert {(r.file_name, r.data_lines, r.loaded_rows, r.matched) for r in found.collect()} == {("f0", 2, 3, 1), ("f1", 2, 2, 1)}
+    assert not any("ProductName" in line for line in _exchanges(found))
+
+
 def test_amplified_rows_are_ordered_by_number_then_text(spark):
     rows = _lines(spark, "b", "a", "c").drop("file_name")
     assert [r.ProductName for r in amplify.add_ordinal(rows).orderBy("k").collect()] == ["a", "b", "c"]
