@@ -61,3 +61,23 @@ def test_amplified_rows_are_ordered_by_number_then_text(spark):
     rows = _lines(spark, "b", "a", "c").drop("file_name")
     assert [r.ProductName for r in amplify.add_ordinal(rows).orderBy("k").collect()] == ["a", "b", "c"]
     assert amplify.add_ordinal(rows).columns == [*ORDER_COLUMNS, "k"]
+
+
+def test_training_rows_are_dealt_by_their_number(spark, small_dir, monkeypatch):
+    from orderflow.models import quantity
+
+    seen = []
+    pipeline = quantity._pipeline
+    monkeypatch.setattr(quantity, "PARTITION_ROWS", 50)
+
+    class Watched:
+        def __init__(self, seed):
+            self.inner = pipeline(seed)
+
+        def fit(self, df):
+            seen.append((df.rdd.getNumPartitions(), df.count()))
+            return self.inner.fit(df.limit(20))
+
+    monkeypatch.setattr(quantity, "_pipeline", Watched)
+    quantity.fit_quantity_model(jobs.raw_rows(spark, small_dir))
+    assert seen[0][0] == seen[0][1] // 50 > 8
