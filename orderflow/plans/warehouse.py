@@ -52,8 +52,8 @@ def profile_datasets(frames: dict[str, DataFrame]) -> DataFrame:
     """
 
     def profile(name: str, df: DataFrame) -> DataFrame:
-        pairs = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in df.columns))
-        values = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+        texts = df.select(*(F.col(f"`{c}`").cast("string").alias(c) for c in df.columns))
+        values = texts.unpivot([], [F.col(f"`{c}`") for c in df.columns], "column_name", "value").groupBy("column_name", "value").agg(F.count("*").alias("n"))
         rows, nulls = F.sum("n"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0))
         counts = values.groupBy("column_name").agg(rows.alias("rows"), nulls.alias("nulls"), F.count("value").alias("distinct_values"))
         # A dataset without rows still has its columns.
