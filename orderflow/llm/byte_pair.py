@@ -58,10 +58,10 @@ WITH RECURSIVE step(word, toks, ranks, least) AS (
 SELECT word, toks[2:-2] AS ids FROM step WHERE least = 2147483647 ORDER BY word
 """
 
+# The vocabulary is one row: a list with the bytes of each id at place id + 1.  An id that it lacks adds nothing.
 _DECODE = """
-SELECT word, unhex(array_to_string(list(hex ORDER BY pos), '')) AS text
-FROM (SELECT word, unnest(ids) AS id, generate_subscripts(ids, 1) AS pos FROM encoded) JOIN vocabulary USING (id)
-GROUP BY word ORDER BY word
+SELECT word, unhex(array_to_string(list_transform(ids, lambda id: hex[greatest(id + 1, 0)]), '')) AS text
+FROM encoded, vocabulary ORDER BY word
 """
 
 
@@ -79,9 +79,10 @@ def coding_tables(ranks: dict[bytes, int]) -> dict[str, pa.Table]:
         for i in range(1, len(token))
         if token[:i] in ranks and token[i:] in ranks
     ]
+    tokens = {rank: token.hex() for token, rank in ranks.items()}
     return {
         "merges": pa.table({"pair": pa.array([p for p, _ in merges], pa.int64()), "merged": pa.array([r for _, r in merges], pa.int32())}),
-        "vocabulary": pa.table({"id": pa.array(ranks.values(), pa.int32()), "hex": [t.hex() for t in ranks]}),
+        "vocabulary": pa.table({"hex": [[tokens.get(i) for i in range(max(tokens) + 1)]]}),
     }
 
 
@@ -155,7 +156,7 @@ class Codec:
         return out
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
-        """The bytes that each row of packed ids stands for: an ordered aggregation over the vocabulary."""
+        """The bytes that each row of packed ids stands for, looked up in the vocabulary."""
         ends = np.cumsum([0, *map(len, ids)]) // 4
         rows = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
         self._table("encoded", pa.table({"word": np.arange(len(ids)), "ids": rows}))

@@ -1,9 +1,11 @@
 import os
 import random
+from contextlib import closing
 
+import numpy as np
 import tiktoken
 
-from orderflow.llm.byte_pair import RANK_FILE, SPLIT, decode_documents, encode_documents, read_ranks
+from orderflow.llm.byte_pair import _DECODE, RANK_FILE, SPLIT, Codec, coding_tables, decode_documents, encode_documents, read_ranks
 
 from tests.llm.helpers import frame
 
@@ -34,3 +36,12 @@ def test_matches_the_library_and_round_trips(spark):
 
 def test_empty_table(spark):
     assert encode_documents(frame(spark, [])).count() == 0
+
+
+def test_decoding_looks_ids_up_without_regrouping_them():
+    ranks = {bytes([b]): b for b in range(256)} | {b"ab": 300}
+    with closing(Codec(ranks, coding_tables(ranks))) as codec:
+        rows = [[300, 99], [], [-1, -2, 97, 299, 5000, 98]]
+        assert codec.decode([np.array(row, dtype=np.int32).tobytes() for row in rows]) == [b"abc", b"", b"ab"]
+        plan = codec.db.sql(f"EXPLAIN {_DECODE}").fetchall()[0][1].replace("_", " ").title()
+    assert "Group By" not in plan and "Hash Join" not in plan
