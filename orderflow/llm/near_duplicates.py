@@ -27,6 +27,9 @@ BLOCK = 500
 #: Of crowded documents, one text in so many is read to tell common shingles from rare ones, and so many common ones are told apart.
 SAMPLED, COMMON = 16, 2**18
 
+#: Bits that tell which documents' texts are needed.  They are broadcast, 64 a row, so this bounds their size.
+BITS = 2**24
+
 #: Numbers in one matrix of documents by shingles.
 _CELLS = 4_000_000
 
@@ -80,6 +83,19 @@ def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of the documents in ``rows``, and of few others.
+
+    Each document has one of ``BITS`` bits.  Those of ``rows`` are broadcast, so that only texts that may be needed
+    are shuffled by the join that follows.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(BITS))
+    word, place = F.floor(bit / 64).alias("word"), (bit % 64).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    needed = rows.select(word, flag.alias("flag")).groupBy("word").agg(F.bit_or("flag").alias("flags"))
+    return texts.select("*", word).join(F.broadcast(needed), "word").where(F.getbit("flags", place) == 1).select(*texts.columns)
+
+
 def _joined(nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between components, from the documents of each node (node, doc_id, component), compared as whole sets."""
 
@@ -217,15 +233,15 @@ def _components(classes: DataFrame, texts: DataFrame, percent: int) -> list[Data
     have missed each other further down.  Those with few other trees are compared once more, by their rare shingles.
     """
     nodes, crowded = _branched(classes)
-    labels = [connected_components(_joined(nodes.withColumn("component", F.col("doc_id")), texts, percent))]
+    labels = [connected_components(_joined(nodes.withColumn("component", F.col("doc_id")), _texts_of(nodes, texts), percent))]
     crowded = stage(_moved(crowded.withColumn("component", F.col("doc_id")), labels[0], "component"), "crowded")
     mixed = crowded.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("node")
     hidden = crowded.join(mixed, "node").groupBy("doc_id", "component").count().where(F.col("count") > TREES - CLEAR)
     # Stored before the texts are joined: Spark then knows how few there are, and needn't shuffle all texts.
     hidden = stage(hidden.select("doc_id", "component"), "hidden")
     if not hidden.isEmpty():
-        told = stage(hidden.join(texts, "doc_id"), "told")
-        labels.append(connected_components(_joined(_sharing(told, percent), texts, percent)))
+        told = stage(hidden.join(_texts_of(hidden, texts), "doc_id"), "told")
+        labels.append(connected_components(_joined(_sharing(told, percent), told.select("doc_id", "text"), percent)))
     return labels
 
 
