@@ -31,7 +31,6 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, **options) ->
         "ignoreTrailingWhiteSpace": "false",
         "maxRecordsPerFile": "1000000",
         "compression": "none" if single_file else "gzip",
-        "zlib.compress.level": "BEST_SPEED",
     }
     opts.update({k: str(v) for k, v in options.items()})
     out = df.coalesce(1) if single_file else df

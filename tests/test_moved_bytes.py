@@ -35,6 +35,24 @@ def test_csv_folders_are_compressed_and_read_back_alike(spark, tmp_out):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_csv_folders_are_smaller_than_with_fast_compression(spark, tmp_out):
+    words = "split('Seasonal Clearance,No Discount,Loyalty Reward,Floor Pump,Fender Set,Clothing,Accessories,Southeast', ',')"
+    fields = ["1000 + id div 3", f"{words}[id * id % 8]", f"{words}[id * 7 % 11 % 8]", f"{words}[id * id * id % 13 % 8]", "id * 31 % 1009", "concat_ws('/', id div 90 % 12 + 1, id div 3 % 28 + 1, 2012)"]
+    lines = spark.range(5000).selectExpr(*(f"{field} AS c{i}" for i, field in enumerate(fields))).coalesce(1)
+    for how, options in {"fast": {"zlib.compress.level": "BEST_SPEED"}, "usual": {}}.items():
+        write_csv(lines, f"{tmp_out}/{how}", **options)
+    size = lambda how: sum(os.path.getsize(f"{tmp_out}/{how}/{f}") for f in os.listdir(f"{tmp_out}/{how}") if f.endswith(".gz"))
+    assert size("usual") * 1.1 < size("fast")
+
+
+def test_dates_are_read_once_a_row_not_once_a_copy(spark):
+    lines = _lines(spark, "a", "b").withColumn("Orderdate", F.lit("12/31/2012"))
+    out = amplify.amplify(lines, mode="shift", distinct_copies=True, keep_ordinal=True)
+    assert {(r.k, r.Orderdate, r.OrderNumber) for r in out.collect()} == {(k, f"1/{k}/2013" if k else "12/31/2012", f"SO{1 + 1000 * k}") for k in range(6)}
+    copies = out._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")
+    assert len(copies) == 2 and "{4}$" not in copies[0] and "{4}$" in copies[1]
+
+
 def test_last_amplified_pass_is_not_stored_twice(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "checkpoint_root", lambda spark: str(tmp_path))
     out, passes = amplify.amplify_to_target_rows(_lines(spark, *"abcd"))
