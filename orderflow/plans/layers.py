@@ -70,9 +70,8 @@ class RunResult:
 def _store(df: DataFrame, table: str, csv_path: str, single_file: bool = False) -> tuple[DataFrame, int]:
     spark = df.sparkSession
     replace_table(curate.to_stored_names(df), table)
-    stored = spark.table(table)
-    write_csv(stored, csv_path, single_file=single_file)
-    return curate.from_stored_names(stored), count_table(spark, table)
+    rows = count_table(spark, table, lambda stored: write_csv(stored, csv_path, single_file=single_file))
+    return curate.from_stored_names(spark.table(table)), rows
 
 
 def run_raw_layer(order_lines: DataFrame, targets: LayerTargets, result: RunResult | None = None) -> RunResult:

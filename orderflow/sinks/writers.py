@@ -7,7 +7,9 @@ only small reports are collapsed to a single file on request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,9 +56,18 @@ def replace_parts(df: DataFrame, path: str, by: str) -> None:
     writer.partitionBy(f"{by}_digest").parquet(path)
 
 
-def count_table(spark: SparkSession, name: str) -> int:
-    """Row count of a catalog table, read from the table as stored."""
-    return spark.table(name).count()
+def count_table(spark: SparkSession, name: str, write: Callable[[DataFrame], None] | None = None) -> int:
+    """Row count of a catalog table, read from the table as stored.
+
+    ``write``, which must write the rows it is given once and whole, gets the stored rows; they are counted on
+    their way, so that the table is not read again.
+    """
+    stored = spark.table(name)
+    if write is None:
+        return stored.count()
+    seen = Observation()
+    write(stored.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return seen.get["rows"]
 
 
 FILE_FORMATS = {"parquet", "orc", "csv", "json", "avro"}
