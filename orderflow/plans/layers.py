@@ -11,9 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.operators import cleanse, curate, raw, reports
+from orderflow.schema import NET_COLUMN
 from orderflow.sinks import count_table, replace_table, write_csv
 from orderflow.sources import scan_csv
 
@@ -114,12 +116,16 @@ def run_curated_layer(
     layer = curate.curated_layer(cleansed_layer)
     write_csv(curate.to_stored_names(layer), targets.curated_csv)
     result.curated = layer
+    # Both reports add up the same amounts, so the layer is read once for their finest groups.
+    sums = [F.sum(c).alias(c) for c in (NET_COLUMN, "SalesAmount")]
+    totals = layer.groupBy("ProductName", "Category").agg(*sums).persist()
     result.category, result.counts[targets.category_table] = _store(
-        reports.top_products(layer, n), targets.category_table, targets.category_csv, single_file=True
+        reports.top_products(totals, n), targets.category_table, targets.category_csv, single_file=True
     )
     result.product, result.counts[targets.product_table] = _store(
-        reports.top_product_categories(layer, n), targets.product_table, targets.product_csv, single_file=True
+        reports.top_product_categories(totals, n), targets.product_table, targets.product_csv, single_file=True
     )
+    totals.unpersist()
     return result
 
 

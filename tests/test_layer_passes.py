@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderflow.operators import cleanse, curate, raw, reports
 from orderflow.plans import layers
 from orderflow.schema import ORDER_COLUMNS, TEXT_SCHEMA
 from orderflow.sinks import count_table, replace_table
@@ -44,3 +46,19 @@ def test_pipeline_without_rows(spark, targets):
     assert set(result.counts.values()) == {0} and len(result.counts) == 4
     assert result.category.isEmpty() and result.product.isEmpty() and result.curated.isEmpty()
     assert set(result.profile.first()) == {0} and set(ORDER_COLUMNS) < set(result.raw.columns)
+
+
+def test_reports_share_one_pass_over_the_layer(spark, targets, monkeypatch):
+    """Made-up rows in which a product has several categories, and NULL names, categories and amounts."""
+    lines = fixture.frame(spark).withColumn("Category", F.expr("nullif(Category, 'Bikes')"))
+    lines = lines.union(lines.withColumns({"ProductName": F.lit(None).cast("string"), "TaxAmount": F.lit("x")}))
+    cleansed = cleanse.repair(raw.raw_layer(lines))
+    given = []
+    for name in ("top_products", "top_product_categories"):
+        monkeypatch.setattr(reports, name, lambda df, n, report=getattr(reports, name): given.append(df) or report(df, n))
+    result = layers.run_curated_layer(cleansed, targets, n=5)
+    monkeypatch.undo()
+    assert given[0] is given[1] and "TaxAmount" not in given[0].columns
+    layer = curate.curated_layer(cleansed)
+    for got, want in ((result.category, reports.top_products(layer, 5)), (result.product, reports.top_product_categories(layer, 5))):
+        assert got.dtypes == want.dtypes and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
